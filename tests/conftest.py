@@ -45,6 +45,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def only() -> str:
+    """Comma-separated job names to restrict the reference comparisons to (all when empty)."""
+    return os.environ.get("RIDELENS_ONLY", "")
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="ridelens-test-")
