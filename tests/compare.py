@@ -42,6 +42,8 @@ def _norm(v, digits: int):
         return _norm(pd.Timestamp(v), digits)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, np.ndarray | list | tuple):
         return tuple(_norm(x, digits) for x in v)
     if v is pd.NaT:
@@ -63,9 +65,23 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
+def _same_multiset_in_duckdb(got: pd.DataFrame, expected: pd.DataFrame) -> None:
+    con = duckdb.connect()
+    con.register("got", got)
+    con.register("expected", expected)
+    extra = con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM expected)").fetchall()[0][0]
+    missing = con.execute("SELECT count(*) FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM got)").fetchall()[0][0]
+    assert extra == 0 and missing == 0, f"{extra} unexpected rows, {missing} missing rows"
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False, digits: int = 9) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+    has_float = any(pd.api.types.is_float_dtype(t) for t in list(got.dtypes) + list(expected.dtypes))
+    if len(got) > 50_000 and not ordered and not has_float:
+        assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
+        _same_multiset_in_duckdb(got, expected)
+        return
     g, e = normalized(got, digits), normalized(expected, digits)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     if not ordered:
