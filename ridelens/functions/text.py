@@ -20,13 +20,13 @@ def _strip_accents(name: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
-def _fold_accents(names: pd.Series) -> pd.Series:
+def _fold_accents_batch(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else _strip_accents(s))
 
 
 def normalize_name(c: Column | str) -> Column:
     """NFKD-decomposed, accent-free, lower-case, trimmed, single-spaced name."""
     col = F.col(c) if isinstance(c, str) else c
-    folded = F.lower(_fold_accents(col))
+    fold_accents = F.pandas_udf(_fold_accents_batch, "string")
+    folded = F.lower(fold_accents(col))
     return F.trim(F.regexp_replace(folded, r"\s+", " "))
