@@ -25,9 +25,14 @@ def distinct_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.dropDuplicates(["correction_id"])
 
 
-def fold_corrections(corrections: DataFrame, pattern: str = MDY_PATTERN) -> DataFrame:
-    """One row per corrected trip: delete flag, last given value of each field, last correction time."""
-    c = distinct_corrections(corrections).withColumn("trip_stop_time", parse_time("trip_stop_time", pattern))
+def fold_corrections(corrections: DataFrame, pattern: str = MDY_PATTERN, dedupe: bool = True) -> DataFrame:
+    """One row per corrected trip: delete flag, last given value of each field, last correction time.
+
+    Made of maxima only, so copies and arrival order do not matter; on a
+    stream ``dedupe`` can be off, which keeps no state per correction id.
+    """
+    rows = distinct_corrections(corrections) if dedupe else corrections
+    c = rows.withColumn("trip_stop_time", parse_time("trip_stop_time", pattern))
     order = F.struct(F.col("corrected_at"), F.col("correction_id"))
 
     def last_given(field: str) -> F.Column:
@@ -47,7 +52,13 @@ def apply_corrections(
     broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS,
 ) -> DataFrame:
     """Clean trips with corrections applied; deleted trips removed; ``last_corrected_at`` appended."""
-    folded = fold_corrections(corrections, pattern)
+    return apply_folded(clean, fold_corrections(corrections, pattern), broadcast_limit_rows)
+
+
+def apply_folded(
+    clean: DataFrame, folded: DataFrame, broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS
+) -> DataFrame:
+    """Clean trips with already folded corrections applied."""
     joined = attach(clean, folded, ["trip_id"], how="left", broadcast_limit_rows=broadcast_limit_rows)
     out = [
         F.coalesce(F.col(f"c_{c}"), F.col(c)).alias(c) if c in CORRECTED_FIELDS else F.col(c)

@@ -28,14 +28,16 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
-def fold_updates(updates: DataFrame) -> DataFrame:
+def fold_updates(updates: DataFrame, dedupe: bool = True) -> DataFrame:
     """Per station, the state after its last change (by effective_at, then update_id).
 
     Name is the last non-NULL name, trimmed. An aggregate of maxima, so the
-    result does not depend on the order changes arrive in.
+    result depends neither on the order changes arrive in nor on copies; on a
+    stream ``dedupe`` can be off, which keeps no state per update id.
     """
     named = F.when(F.col("station_name").isNotNull(), _order_key())
-    return distinct_updates(updates).groupBy("station_id").agg(
+    rows = distinct_updates(updates) if dedupe else updates
+    return rows.groupBy("station_id").agg(
         F.max_by(F.struct("capacity", "lat", "lon", "status"), _order_key()).alias("last"),
         F.max_by(F.trim("station_name"), named).alias("u_name"),
         F.max("effective_at").alias("updated_at"),
@@ -44,7 +46,11 @@ def fold_updates(updates: DataFrame) -> DataFrame:
 
 def current_dimension(stations: DataFrame, updates: DataFrame) -> DataFrame:
     """Every station of either table with its current state; retired stations kept."""
-    folded = fold_updates(updates)
+    return dimension_from_folded(stations, fold_updates(updates))
+
+
+def dimension_from_folded(stations: DataFrame, folded: DataFrame) -> DataFrame:
+    """The current dimension from the start-of-year list and the per-station folded changes."""
     base = stations.select(
         "station_id",
         F.trim("station_name").alias("s_name"),

@@ -31,8 +31,9 @@ def read_csv_extracts(
 ) -> DataFrame:
     """Read extract files (or folders of them) with a header and a declared schema.
 
-    Empty fields read as NULL. A header that differs from the schema's column
-    names fails the read. With ``file_column`` the path of the file each row came
+    Fields with the separator or quotes are quoted, with quotes doubled. Empty
+    fields read as NULL. A header that differs from the schema's column names
+    fails the read. With ``file_column`` the path of the file each row came
     from is appended under that name.
     """
     if isinstance(paths, str):
@@ -40,6 +41,8 @@ def read_csv_extracts(
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("timestampFormat", timestamp_format)
