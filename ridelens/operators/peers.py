@@ -101,13 +101,17 @@ def duration_outliers(peer_stats: DataFrame, threshold: float = 200.0) -> DataFr
 
 
 def latest_row_per_trip(rows: DataFrame, order_col: str = "received_at") -> DataFrame:
-    """One row per trip_id: the one with the greatest ``order_col``.
+    """One row per trip_id: the one with the greatest ``order_col`` (any one without it).
 
     A map-side combining aggregate, so a trip delivered many times costs one
     partial row per task.
     """
     cols = rows.columns
-    picked = rows.groupBy("trip_id").agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("__row"))
+    if order_col in cols:
+        best = F.max_by(F.struct(*cols), F.col(order_col))
+    else:
+        best = F.max(F.struct(*cols))
+    picked = rows.groupBy("trip_id").agg(best.alias("__row"))
     return picked.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
 
 

@@ -85,12 +85,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the data folder with its declared columns."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one table of the data folder with its declared schema.
+
+    A declared schema spares the footer-reading pass that schema inference
+    would run over every file before planning.
+    """
     schema = SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
