@@ -8,25 +8,30 @@ the number of different spellings, not to the number of trips.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _strip_accents(name: str) -> str:
-    decomposed = unicodedata.normalize("NFKD", name)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+def _accent_folder():
+    """The batch function, built here so it is shipped to workers by value
+    and needs nothing but the standard library there."""
+
+    def fold(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def strip(name: str) -> str:
+            decomposed = unicodedata.normalize("NFKD", name)
+            return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
+        return names.map(lambda s: None if s is None else strip(s))
 
-def _fold_accents_batch(names: pd.Series) -> pd.Series:
-    return names.map(lambda s: None if s is None else _strip_accents(s))
+    return fold
 
 
 def normalize_name(c: Column | str) -> Column:
     """NFKD-decomposed, accent-free, lower-case, trimmed, single-spaced name."""
     col = F.col(c) if isinstance(c, str) else c
-    fold_accents = F.pandas_udf(_fold_accents_batch, "string")
+    fold_accents = F.pandas_udf(_accent_folder(), "string")
     folded = F.lower(fold_accents(col))
     return F.trim(F.regexp_replace(folded, r"\s+", " "))
