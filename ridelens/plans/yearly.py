@@ -38,13 +38,21 @@ def load_ride_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_trips(spark, data_dir)
 
 
-def enrich_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips with a start time plus month label and start hour, kept for reuse.
+def write_enriched(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the enriched trips under ``output_dir`` and return the written table.
 
-    The enriched table is persisted (memory, spilling to disk) because the
-    counts, the matrix and the peer statistics all read it.
+    The counts, the matrix and the peer statistics all read the enriched rows;
+    keeping them as a written table computes them once and survives the loss
+    of executors, unlike an in-memory cache.
     """
-    return enriched_trips(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    out = f"{output_dir.rstrip('/')}/enriched"
+    enriched_trips(spark, data_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def enrich_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with a start time plus month label and start hour, kept for reuse."""
+    return write_enriched(spark, data_dir, work_dir(spark, "enrich_calendar"))
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
