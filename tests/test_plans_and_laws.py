@@ -71,3 +71,16 @@ def test_flow_and_histogram_laws(spark, odd_dir):
     deps = clean.where(F.col("from_station_id").isNotNull()).count()
     assert flow.agg(F.sum("departures")).first()[0] == deps
     assert flow.where(F.col("net") != F.col("arrivals") - F.col("departures")).count() == 0
+
+
+def test_pivot_columns_follow_the_data(spark, small_dir):
+    from ridelens.plans import blocks
+
+    piv = blocks.pivot_count(spark, small_dir)
+    enriched = yearly.enriched_trips(spark, small_dir)
+    quarters = F.concat(F.lit("q"), F.regexp_extract("source_file", r"_q(\d)", 1))
+    files = sorted(r["q"] for r in enriched.select(quarters.alias("q")).distinct().collect())
+    assert piv.columns == ["Mes", *files]
+    cells = piv.select(sum(F.coalesce(F.col(c), F.lit(0)) for c in files).alias("s")).agg(F.sum("s")).first()[0]
+    assert cells == enriched.count()
+    assert piv.where(sum(F.col(c).isNotNull().cast("int") for c in files) == 0).count() == 0
