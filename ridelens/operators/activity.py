@@ -245,7 +245,11 @@ def station_hourly_series(clean: DataFrame, stations: DataFrame, year: int = 201
     """
     first, last = year_hours(year)
     lo, hi = F.to_timestamp(F.lit(first)), F.to_timestamp(F.lit(last))
-    grid = stations.select(
+    ids = stations.select("station_id")
+    spread = max(1, clean.sparkSession.sparkContext.defaultParallelism)
+    # The station list is tiny but its grid is not: spread the ids before exploding
+    # so every task generates only its share of the station-hours.
+    grid = ids.repartition(spread, "station_id").select(
         "station_id",
         F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
         F.lit(0).alias("n"),
@@ -254,7 +258,7 @@ def station_hourly_series(clean: DataFrame, stations: DataFrame, year: int = 201
     deps = clean.where(F.col("from_station_id").isNotNull() & (hour >= lo) & (hour <= hi)).select(
         F.col("from_station_id").alias("station_id"), hour.alias("hour_start"), F.lit(1).alias("n")
     )
-    known = attach(deps, stations.select("station_id").distinct(), ["station_id"], how="left_semi")
+    known = attach(deps, ids.distinct(), ["station_id"], how="left_semi")
     return (
         grid.unionByName(known)
         .groupBy("station_id", "hour_start")
