@@ -140,7 +140,8 @@ def run_year_report(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     use_utc(spark)
     out = output_dir.rstrip("/")
     ingest_ops.load_ride_extracts(read_rides(spark, input_dir)).write.mode("overwrite").parquet(f"{out}/trips")
-    enriched = cal_ops.enrich_calendar(spark.read.parquet(f"{out}/trips")).persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = ingest_ops.spread_if_narrow(cal_ops.enrich_calendar(spark.read.parquet(f"{out}/trips")))
+    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         demand_ops.monthly_counts(enriched).coalesce(1).write.mode("overwrite").parquet(f"{out}/monthly_counts")
         demand_ops.hour_month_matrix(enriched).coalesce(1).write.mode("overwrite").parquet(
