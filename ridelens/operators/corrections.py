@@ -69,7 +69,6 @@ def apply_folded(
     )
 
 
-def unknown_trip_corrections(clean: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Corrections naming trips that are not in the clean trip table."""
-    ids = clean.select("trip_id")
-    return distinct_corrections(corrections).join(ids, "trip_id", "left_anti")
+def unknown_trip_corrections(trips: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Corrections naming trips that are not among ``trips`` (any table with a trip_id)."""
+    return distinct_corrections(corrections).join(trips.select("trip_id"), "trip_id", "left_anti")

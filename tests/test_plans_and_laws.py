@@ -84,3 +84,15 @@ def test_pivot_columns_follow_the_data(spark, small_dir):
     cells = piv.select(sum(F.coalesce(F.col(c), F.lit(0)) for c in files).alias("s")).agg(F.sum("s")).first()[0]
     assert cells == enriched.count()
     assert piv.where(sum(F.col(c).isNotNull().cast("int") for c in files) == 0).count() == 0
+
+
+def test_unknown_trip_corrections_are_reported(spark, odd_dir, scratch):
+    from ridelens.plans import corrections
+
+    corrections.write_corrected_trips(spark, odd_dir, scratch)
+    unknown = spark.read.parquet(f"{scratch}/unknown_trip_corrections")
+    clean_ids = quality.clean_trip_rows(spark, odd_dir).select("trip_id")
+    corr = spark.read.parquet(f"{odd_dir}/ride_corrections.parquet").dropDuplicates(["correction_id"])
+    expected = corr.join(clean_ids, "trip_id", "left_anti")
+    assert unknown.count() == expected.count() > 0
+    assert unknown.select("correction_id").exceptAll(expected.select("correction_id")).count() == 0
