@@ -13,11 +13,14 @@ from ridelens.plans.quality import clean_trip_rows
 from ridelens.session import use_utc, work_dir
 from ridelens.sources.tables import read_station_updates, read_stations
 
+# Columns of the clean trips the duration and rider models read.
+START_FEATURES = ["from_station_id", "trip_start_time", "user_type", "trip_duration_seconds"]
+
 
 def train_duration_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Train on trips starting January-September, save the model and its station
     encoding under ``model_dir``, and return predictions for October-December."""
-    clean = clean_trip_rows(spark, data_dir)
+    clean = clean_trip_rows(spark, data_dir, START_FEATURES)
     train, test = models.split_by_start_month(clean)
     model, encoding = models.fit_duration_model(train)
     model.write().overwrite().save(f"{model_dir}/model")
@@ -30,7 +33,8 @@ def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_trip_rows(spark, data_dir).where(F.col("user_type").isin(models.ANNUAL, models.CASUAL))
+    rows = clean_trip_rows(spark, data_dir, [*START_FEATURES, "to_station_id"])
+    return rows.where(F.col("user_type").isin(models.ANNUAL, models.CASUAL))
 
 
 def train_rider_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -56,9 +60,10 @@ def station_location_clusters(spark: SparkSession, data_dir: str, k: int = 8) ->
 
 def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day hourly departures per listed station from its dense hourly series."""
-    series = activity.station_hourly_series(clean_trip_rows(spark, data_dir), read_stations(spark, data_dir))
+    trips = clean_trip_rows(spark, data_dir, ["from_station_id", "trip_start_time"])
+    series = activity.station_hourly_series(trips, read_stations(spark, data_dir))
     return models.next_day_forecast(series)
 
 
 def duration_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.duration_anomalies(clean_trip_rows(spark, data_dir))
+    return models.duration_anomalies(clean_trip_rows(spark, data_dir, START_FEATURES))

@@ -11,9 +11,9 @@ from ridelens.session import checkpoint_dir
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
-    return network.pagerank(network.trip_edges(clean_trip_rows(spark, data_dir)))
+    return network.pagerank(network.trip_edges(clean_trip_rows(spark, data_dir, ["from_station_id", "to_station_id"])))
 
 
 def station_components(spark: SparkSession, data_dir: str, min_trips: int = 50) -> DataFrame:
     checkpoint_dir(spark)
-    return network.connected_components(network.strong_links(clean_trip_rows(spark, data_dir), min_trips))
+    return network.connected_components(network.strong_links(clean_trip_rows(spark, data_dir, ["from_station_id", "to_station_id"]), min_trips))

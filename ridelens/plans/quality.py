@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,19 @@ def raw_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rides(spark, data_dir)
 
 
-def clean_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean trip table as a lazy plan (not written)."""
-    return cleaning.clean_trips(ingest_ops.load_ride_extracts(raw_rides(spark, data_dir)))
+def clean_trip_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The clean trip table as a lazy plan (not written).
+
+    With ``columns``, only those (plus trip_id and the delivery order columns)
+    are read and carried through the deduplication: an analysis of three
+    columns then neither reads nor sorts the long name columns. Which row
+    wins is decided by received_at and source_file either way.
+    """
+    typed = ingest_ops.load_ride_extracts(raw_rides(spark, data_dir))
+    if columns is not None:
+        keep = {"trip_id", "received_at", "source_file", *columns}
+        typed = typed.select(*[c for c in typed.columns if c in keep])
+    return cleaning.clean_trips(typed)
 
 
 def build_clean_trips(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_with_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return station_ops.trips_with_names_as_of(clean_trip_rows(spark, data_dir), station_versions(spark, data_dir))
+    cols = ["from_station_id", "to_station_id", "trip_start_time", "trip_stop_time"]
+    return station_ops.trips_with_names_as_of(clean_trip_rows(spark, data_dir, cols), station_versions(spark, data_dir))
 
 
 def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
