@@ -30,12 +30,6 @@ def trip_edges(clean: DataFrame) -> DataFrame:
     )
 
 
-def _cut(df: DataFrame, step: int, every: int) -> DataFrame:
-    if step % every == 0:
-        return df.checkpoint(eager=True)
-    return df
-
-
 def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
