@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 # The stacked year's trip totals per month label that the yearly ridership job is
 # checked against; March has two accepted totals.
-REFERENCE_MONTHLY_TOTALS = (
+CONTROL_MONTHLY_TOTALS = (
     ("Abr", (94783,)),
     ("Ago", (281219,)),
     ("Dic", (83324,)),
@@ -31,14 +31,14 @@ REFERENCE_MONTHLY_TOTALS = (
 )
 
 # Peer statistics the yearly job is checked against for trip 2970611.
-REFERENCE_TRIP_ID = 2970611
-REFERENCE_TRIP_VALUES = (
+CHECKED_TRIP_ID = 2970611
+CHECKED_TRIP_VALUES = (
     (2970611, "dur_media", 783.366666667),
     (2970611, "diff_dur_porc", 44.24918088591975),
     (2970611, "dur_min", 167.0),
     (2970611, "dur_max", 2333.0),
 )
-REFERENCE_TOLERANCE = 0.001
+CHECK_TOLERANCE = 0.001
 
 
 def reconcile_counts(

@@ -252,7 +252,7 @@ def duration_anomalies(clean: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 
 def baseline_station_hour_mean(train: DataFrame, scored_trips: DataFrame) -> DataFrame:
-    """Reference predictor: training mean duration of the station and start hour, else the overall mean."""
+    """Baseline predictor: training mean duration of the station and start hour, else the overall mean."""
     tr = train.where(F.col("trip_duration_seconds").isNotNull())
     keys = ["from_station_id", "h"]
     per = tr.groupBy("from_station_id", F.hour("trip_start_time").alias("h")).agg(

@@ -20,7 +20,7 @@ from ridelens.operators.cleaning import file_quarter
 from ridelens.plans.quality import raw_rides
 from ridelens.plans.yearly import enriched_trips, typed_trips
 
-# The trip the exercise looks up with a SQL predicate string.
+# The trip the yearly checks look up, written as a SQL predicate string.
 LOOKUP_PREDICATE = "trip_id = '2970611'"
 
 

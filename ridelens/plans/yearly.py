@@ -67,7 +67,7 @@ def peer_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return peer_ops.peer_duration_stats(enriched_trips(spark, data_dir))
 
 
-def trip_lookup(spark: SparkSession, data_dir: str, trip_id: int = check_ops.REFERENCE_TRIP_ID) -> DataFrame:
+def trip_lookup(spark: SparkSession, data_dir: str, trip_id: int = check_ops.CHECKED_TRIP_ID) -> DataFrame:
     """Peer statistics of one trip, by default the trip the yearly job is checked on."""
     return peer_ops.trip_lookup(enriched_trips(spark, data_dir), trip_id)
 
@@ -107,7 +107,7 @@ def duration_outliers(spark: SparkSession, data_dir: str, threshold: float = 200
 def reconcile_monthly_counts(
     spark: SparkSession,
     data_dir: str,
-    expected: Iterable[tuple[str, Sequence[int]]] = check_ops.REFERENCE_MONTHLY_TOTALS,
+    expected: Iterable[tuple[str, Sequence[int]]] = check_ops.CONTROL_MONTHLY_TOTALS,
 ) -> DataFrame:
     """Trips per month label against control totals; a month may accept several totals."""
     counts = demand_ops.monthly_counts(enriched_trips(spark, data_dir))
@@ -117,8 +117,8 @@ def reconcile_monthly_counts(
 def reconcile_trip_values(
     spark: SparkSession,
     data_dir: str,
-    expected: Iterable[tuple[int, str, float]] = check_ops.REFERENCE_TRIP_VALUES,
-    tol: float = check_ops.REFERENCE_TOLERANCE,
+    expected: Iterable[tuple[int, str, float]] = check_ops.CHECKED_TRIP_VALUES,
+    tol: float = check_ops.CHECK_TOLERANCE,
 ) -> DataFrame:
     """Peer statistics of chosen trips against expected values within ``tol``."""
     expected = list(expected)
