@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.operators import activity, models
 from ridelens.operators import stations as station_ops
 from ridelens.plans.quality import clean_trip_rows
-from ridelens.session import use_utc, work_dir
+from ridelens.session import commit_run, start_run, use_utc, work_dir
 from ridelens.sources.tables import read_station_updates, read_stations
 
 # Columns of the clean trips the duration and rider models read.
@@ -19,13 +19,15 @@ START_FEATURES = ["from_station_id", "trip_start_time", "user_type", "trip_durat
 
 def train_duration_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Train on trips starting January-September, save the model and its station
-    encoding under ``model_dir``, and return predictions for October-December."""
+    encoding as a new run under ``model_dir``, and return predictions for October-December."""
     clean = clean_trip_rows(spark, data_dir, START_FEATURES)
     train, test = models.split_by_start_month(clean)
     model, encoding = models.fit_duration_model(train)
-    model.write().overwrite().save(f"{model_dir}/model")
-    encoding.write.mode("overwrite").parquet(f"{model_dir}/encoding")
-    return models.predict_durations(model, spark.read.parquet(f"{model_dir}/encoding"), test)
+    out = start_run(model_dir, "model")
+    model.write().save(f"{out}/model")
+    encoding.write.parquet(f"{out}/encoding")
+    commit_run(spark, model_dir, out)
+    return models.predict_durations(model, spark.read.parquet(f"{out}/encoding"), test)
 
 
 def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,9 @@ def train_rider_model(spark: SparkSession, data_dir: str, model_dir: str) -> Dat
     """Train the casual-rider classifier on January-September, save it, score October-December."""
     train, test = models.split_by_start_month(labelled_trips(spark, data_dir))
     model = models.fit_rider_model(train)
-    model.write().overwrite().save(f"{model_dir}/model")
+    out = start_run(model_dir, "model")
+    model.write().save(f"{out}/model")
+    commit_run(spark, model_dir, out)
     return models.score_riders(model, test)
 
 
@@ -54,7 +58,7 @@ def station_location_clusters(spark: SparkSession, data_dir: str, k: int = 8) ->
     use_utc(spark)
     dim = station_ops.current_dimension(read_stations(spark, data_dir), read_station_updates(spark, data_dir))
     zones, model = models.station_zones(dim.where(F.col("status") != F.lit("retired")), k=k)
-    model.write().overwrite().save(f"{work_dir(spark, 'station_location_clusters')}/model")
+    model.write().save(f"{work_dir(spark, 'station_location_clusters')}/model")
     return zones
 
 

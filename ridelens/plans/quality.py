@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.functions import times
 from ridelens.operators import cleaning
 from ridelens.operators import ingest as ingest_ops
-from ridelens.session import use_utc, work_dir
+from ridelens.session import commit_run, start_run, use_utc, work_dir
 from ridelens.sources.tables import read_rides
 
 
@@ -36,12 +36,13 @@ def clean_trip_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] |
 
 def build_clean_trips(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write ``trips`` (one row per trip, latest delivery) and ``quarantine`` (rows
-    without a parsable start) under ``output_dir``; return the written trips."""
+    without a parsable start) as a new run under ``output_dir``; return the written trips."""
     typed = ingest_ops.load_ride_extracts(raw_rides(spark, data_dir))
     good, bad = cleaning.split_parsable(typed)
-    out = output_dir.rstrip("/")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    cleaning.latest_version(good).write.mode("overwrite").parquet(f"{out}/trips")
+    out = start_run(output_dir)
+    bad.write.parquet(f"{out}/quarantine")
+    cleaning.latest_version(good).write.parquet(f"{out}/trips")
+    commit_run(spark, output_dir, out)
     return spark.read.parquet(f"{out}/trips")
 
 
@@ -51,9 +52,10 @@ def clean_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_validation(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the failing raw rows with their reasons to ``quarantine``; return them."""
-    out = f"{output_dir.rstrip('/')}/quarantine"
-    cleaning.validate_records(raw_rides(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = start_run(output_dir)
+    cleaning.validate_records(raw_rides(spark, data_dir)).write.parquet(f"{out}/quarantine")
+    commit_run(spark, output_dir, out)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def validate_ride_records(spark: SparkSession, data_dir: str) -> DataFrame:

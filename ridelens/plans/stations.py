@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import stations as station_ops
 from ridelens.plans.quality import clean_trip_rows, raw_rides
-from ridelens.session import use_utc, work_dir
+from ridelens.session import commit_run, start_run, use_utc, work_dir
 from ridelens.sources.tables import read_station_updates, read_stations
 
 
@@ -14,13 +14,15 @@ def write_station_dimension(spark: SparkSession, data_dir: str, output_dir: str)
     """Upsert the year's changes into the station dimension at ``output_dir``.
 
     The dimension is recomputed from the start-of-year list and the distinct
-    changes, so applying the same changes again rewrites identical rows.
+    changes and committed as a new run, so applying the same changes again
+    gives identical rows.
     """
     use_utc(spark)
     dim = station_ops.current_dimension(read_stations(spark, data_dir), read_station_updates(spark, data_dir))
-    out = f"{output_dir.rstrip('/')}/stations"
-    dim.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = start_run(output_dir)
+    dim.write.parquet(f"{out}/stations")
+    commit_run(spark, output_dir, out)
+    return spark.read.parquet(f"{out}/stations")
 
 
 def current_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +35,10 @@ def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_station_history(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    out = f"{output_dir.rstrip('/')}/station_history"
-    station_versions(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = start_run(output_dir)
+    station_versions(spark, data_dir).write.parquet(f"{out}/station_history")
+    commit_run(spark, output_dir, out)
+    return spark.read.parquet(f"{out}/station_history")
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:

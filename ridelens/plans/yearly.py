@@ -20,7 +20,7 @@ from ridelens.operators import checks as check_ops
 from ridelens.operators import demand as demand_ops
 from ridelens.operators import ingest as ingest_ops
 from ridelens.operators import peers as peer_ops
-from ridelens.session import use_utc, work_dir
+from ridelens.session import commit_run, start_run, use_utc, work_dir
 from ridelens.sources.tables import read_corrections, read_rides
 
 
@@ -45,9 +45,10 @@ def write_enriched(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     keeping them as a written table computes them once and survives the loss
     of executors, unlike an in-memory cache.
     """
-    out = f"{output_dir.rstrip('/')}/enriched"
-    enriched_trips(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    run = start_run(output_dir)
+    enriched_trips(spark, data_dir).write.parquet(f"{run}/enriched")
+    commit_run(spark, output_dir, run)
+    return spark.read.parquet(f"{run}/enriched")
 
 
 def enrich_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,23 +134,23 @@ def run_year_report(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     """Run the whole yearly job from ``input_dir`` into ``output_dir``.
 
     Writes ``trips`` (typed rows), ``monthly_counts``, ``hour_month_matrix`` and
-    ``peer_stats`` under ``output_dir``, replacing earlier outputs, and returns
-    the written peer statistics. The typed table is read back once and the
-    enriched rows are kept for the three analyses, so all outputs agree.
+    ``peer_stats`` into a new run folder under ``output_dir`` and commits it as
+    the current run, replacing the earlier run's outputs without deleting them;
+    returns the written peer statistics. The typed table is read back once and
+    the enriched rows are kept for the three analyses, so all outputs agree.
     """
     use_utc(spark)
-    out = output_dir.rstrip("/")
-    ingest_ops.load_ride_extracts(read_rides(spark, input_dir)).write.mode("overwrite").parquet(f"{out}/trips")
+    out = start_run(output_dir)
+    ingest_ops.load_ride_extracts(read_rides(spark, input_dir)).write.parquet(f"{out}/trips")
     enriched = ingest_ops.spread_if_narrow(cal_ops.enrich_calendar(spark.read.parquet(f"{out}/trips")))
     enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        demand_ops.monthly_counts(enriched).coalesce(1).write.mode("overwrite").parquet(f"{out}/monthly_counts")
-        demand_ops.hour_month_matrix(enriched).coalesce(1).write.mode("overwrite").parquet(
-            f"{out}/hour_month_matrix"
-        )
-        peer_ops.peer_duration_stats(enriched).write.mode("overwrite").parquet(f"{out}/peer_stats")
+        demand_ops.monthly_counts(enriched).coalesce(1).write.parquet(f"{out}/monthly_counts")
+        demand_ops.hour_month_matrix(enriched).coalesce(1).write.parquet(f"{out}/hour_month_matrix")
+        peer_ops.peer_duration_stats(enriched).write.parquet(f"{out}/peer_stats")
     finally:
         enriched.unpersist()
+    commit_run(spark, output_dir, out)
     return spark.read.parquet(f"{out}/peer_stats")
 
 

@@ -11,6 +11,7 @@ machine-local folder would not survive the loss of an executor.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -80,3 +81,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run, inside the session's checkpoint folder."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/ridelens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# --- output runs: each run writes a fresh folder and then commits it ---------------------------------
+
+
+def start_run(output_dir: str, name: str = "run") -> str:
+    """A new, not yet existing folder under ``output_dir`` for one run's tables.
+
+    Runs never overwrite or delete earlier outputs; the latest committed run is
+    the current one (see :func:`commit_run` and :func:`latest_run`).
+    """
+    return f"{output_dir.rstrip('/')}/{name}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_run(spark: SparkSession, output_dir: str, run_dir: str) -> None:
+    """Record ``run_dir`` as the current run of ``output_dir`` (after all its tables are written)."""
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(stamp, run_dir)], "stamp string, run_dir string").coalesce(1).write.parquet(
+        f"{output_dir.rstrip('/')}/_runs/{stamp}"
+    )
+
+
+def latest_run(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the most recently committed run of ``output_dir``."""
+    rows = spark.read.option("recursiveFileLookup", True).parquet(f"{output_dir.rstrip('/')}/_runs").collect()
+    return max((r["stamp"], r["run_dir"]) for r in rows)[1]

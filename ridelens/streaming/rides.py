@@ -6,9 +6,10 @@ job restarts where it left off. Sinks are written so that a replayed batch
 changes nothing:
 
 * aggregations keep their running state in the checkpointed state store and
-  rewrite their (bounded) result table after each batch;
-* per-batch outputs are written to a folder named after the batch id in
-  overwrite mode, so replaying a batch rewrites the same rows;
+  write their (bounded) result after each batch as a snapshot folder named
+  after the batch id; readers take the latest snapshot;
+* per-batch outputs are written to a folder named after the batch id, and
+  only a replay of that same batch rewrites it, with the same rows;
 * corrections and station changes are folded as maxima in the state store,
   so batch boundaries, replays and late arrivals cannot undo a later change.
 """
@@ -100,9 +101,20 @@ def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows to the folder this job names after the batch id.
+
+    A replay of the batch after a stop rewrites the same folder with the same rows.
+    """
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
 
+def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The snapshot written by the latest batch of a stream that writes whole results per batch."""
+    df = spark.read.parquet(table_dir)
+    last = df.agg(F.max(BATCH_COL)).first()[0]
+    return df.where(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL)
+
+
 # --- first accepted row per trip ------------------------------------------------------------------
 
 
@@ -139,32 +151,32 @@ def ingest_first_rows(rides: DataFrame, table_dir: str, checkpoint: str, availab
 # --- running counts -------------------------------------------------------------------------------
 
 
-def _overwrite_each_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
+def _snapshot_each_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        _write_batch(batch, table_dir, batch_id)
 
     return write
 
 
 def monthly_counts_stream(rides: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep trips per month label in ``table_dir``, updated after each batch."""
+    """Keep trips per month label in ``table_dir``, a snapshot after each batch."""
     enriched = cal_ops.enrich_calendar(ingest_ops.load_ride_extracts(rides))
     counts = enriched.groupBy(MONTH_COL).count()
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table_dir))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(table_dir))
     return _start(writer, checkpoint, available_now, rides.sparkSession)
 
 
 def hourly_station_counts_stream(
     rides: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep departures per station and one-hour start window in ``table_dir``; late rows still count."""
+    """Keep departures per station and one-hour start window in ``table_dir`` (a snapshot per batch); late rows still count."""
     typed = ingest_ops.load_ride_extracts(rides).where(F.col("trip_start_time").isNotNull())
     counts = typed.groupBy(F.window("trip_start_time", "1 hour").alias("w"), "from_station_id").agg(
         F.count(F.lit(1)).alias("trips")
     ).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "from_station_id", "trips"
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table_dir))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(table_dir))
     return _start(writer, checkpoint, available_now, rides.sparkSession)
 
 
@@ -213,17 +225,16 @@ def corrections_stream(
     """Keep ``table_dir`` equal to the clean trips at ``clean_dir`` with every correction so far applied.
 
     Corrections are folded per trip in the state store; after each batch the
-    corrected table is rebuilt from the clean trips and the folded state.
+    corrected table is rebuilt from the clean trips and the folded state and
+    written as that batch's snapshot (the latest snapshot is the table).
     """
     folded = corr_ops.fold_corrections(corrections, dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{table_dir}_folded")
-        clean = spark.read.parquet(clean_dir)
-        corr_ops.apply_folded(clean, spark.read.parquet(f"{table_dir}_folded")).write.mode("overwrite").parquet(
-            table_dir
-        )
+        _write_batch(batch, f"{table_dir}/_folded", batch_id)
+        folded_now = spark.read.parquet(f"{table_dir}/_folded/{BATCH_COL}={batch_id}")
+        _write_batch(corr_ops.apply_folded(spark.read.parquet(clean_dir), folded_now), table_dir, batch_id)
 
     writer = folded.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now, corrections.sparkSession)
@@ -235,17 +246,16 @@ def station_dimension_stream(
     """Keep the current station table in ``table_dir`` as station changes stream in.
 
     Changes are folded per station by effective time in the state store, so a
-    change that arrives after a later-effective one cannot undo it.
+    change that arrives after a later-effective one cannot undo it. Each batch
+    writes the table as a snapshot; the latest snapshot is current.
     """
     folded = station_ops.fold_updates(updates, dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{table_dir}_folded")
-        stations = spark.read.parquet(stations_dir)
-        station_ops.dimension_from_folded(stations, spark.read.parquet(f"{table_dir}_folded")).write.mode(
-            "overwrite"
-        ).parquet(table_dir)
+        _write_batch(batch, f"{table_dir}/_folded", batch_id)
+        folded_now = spark.read.parquet(f"{table_dir}/_folded/{BATCH_COL}={batch_id}")
+        _write_batch(station_ops.dimension_from_folded(spark.read.parquet(stations_dir), folded_now), table_dir, batch_id)
 
     writer = folded.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now, updates.sparkSession)
@@ -273,7 +283,7 @@ def run_monthly_counts(spark: SparkSession, source_dir: str, out_dir: str, files
     out = out_dir.rstrip("/")
     q = monthly_counts_stream(ride_stream(spark, source_dir, files_per_batch), f"{out}/monthly_counts", f"{out}/_checkpoints/monthly")
     run_to_end(q)
-    return spark.read.parquet(f"{out}/monthly_counts")
+    return read_latest_snapshot(spark, f"{out}/monthly_counts")
 
 
 def run_hourly_station_counts(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -282,7 +292,7 @@ def run_hourly_station_counts(spark: SparkSession, source_dir: str, out_dir: str
         ride_stream(spark, source_dir, files_per_batch), f"{out}/hourly_station_counts", f"{out}/_checkpoints/hourly"
     )
     run_to_end(q)
-    return spark.read.parquet(f"{out}/hourly_station_counts")
+    return read_latest_snapshot(spark, f"{out}/hourly_station_counts")
 
 
 def run_closed_hourly_station_counts(
@@ -314,7 +324,7 @@ def run_corrections(
         correction_stream(spark, source_dir, files_per_batch), clean_dir, f"{out}/trips", f"{out}/_checkpoints/corrections"
     )
     run_to_end(q)
-    return spark.read.parquet(f"{out}/trips")
+    return read_latest_snapshot(spark, f"{out}/trips")
 
 
 def run_station_dimension(
@@ -325,4 +335,4 @@ def run_station_dimension(
         station_update_stream(spark, source_dir, files_per_batch), stations_dir, f"{out}/stations", f"{out}/_checkpoints/stations"
     )
     run_to_end(q)
-    return spark.read.parquet(f"{out}/stations")
+    return read_latest_snapshot(spark, f"{out}/stations")

@@ -89,8 +89,10 @@ def test_pivot_columns_follow_the_data(spark, small_dir):
 def test_unknown_trip_corrections_are_reported(spark, odd_dir, scratch):
     from ridelens.plans import corrections
 
+    from ridelens.session import latest_run
+
     corrections.write_corrected_trips(spark, odd_dir, scratch)
-    unknown = spark.read.parquet(f"{scratch}/unknown_trip_corrections")
+    unknown = spark.read.parquet(f"{latest_run(spark, scratch)}/unknown_trip_corrections")
     clean_ids = quality.clean_trip_rows(spark, odd_dir).select("trip_id")
     corr = spark.read.parquet(f"{odd_dir}/ride_corrections.parquet").dropDuplicates(["correction_id"])
     expected = corr.join(clean_ids, "trip_id", "left_anti")
@@ -112,3 +114,18 @@ def test_upsert_resumes_after_a_stop_and_reruns_change_nothing(spark, small_dir,
     again = corrections.upsert_extracts(spark, small_dir, table)
     assert again.exceptAll(resumed).count() == 0 and resumed.exceptAll(again).count() == 0
     assert len(corrections._commits(spark, table)) == len(names)
+
+
+def test_rerunning_the_year_report_replaces_the_current_run(spark, small_dir, scratch):
+    from ridelens.session import latest_run
+
+    first = yearly.run_year_report(spark, small_dir, scratch)
+    first_run = latest_run(spark, scratch)
+    second = yearly.run_year_report(spark, small_dir, scratch)
+    second_run = latest_run(spark, scratch)
+    assert second_run != first_run
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    months = spark.read.parquet(f"{second_run}/monthly_counts").agg(F.sum("count")).first()[0]
+    assert months == second.count() == spark.read.parquet(f"{second_run}/trips").where(
+        F.col("trip_start_time").isNotNull()
+    ).count()
