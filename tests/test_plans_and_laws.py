@@ -129,3 +129,27 @@ def test_rerunning_the_year_report_replaces_the_current_run(spark, small_dir, sc
     assert months == second.count() == spark.read.parquet(f"{second_run}/trips").where(
         F.col("trip_start_time").isNotNull()
     ).count()
+
+
+def test_as_of_names_join_broadcasts_the_versions(spark, small_dir):
+    from ridelens.plans import stations
+
+    plan = _plan(stations.trips_with_station_as_of(spark, small_dir))
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
+    key = "spark.sql.ansi.enabled"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "true")
+        strict = yearly.peer_duration_stats(spark, odd_dir).toPandas()
+        spark.conf.set(key, "false")
+        lenient = yearly.peer_duration_stats(spark, odd_dir).toPandas()
+    finally:
+        spark.conf.set(key, before)
+    cols = list(strict.columns)
+    a = strict.sort_values(cols, na_position="first").reset_index(drop=True)
+    b = lenient.sort_values(cols, na_position="first").reset_index(drop=True)
+    assert a.equals(b)
