@@ -20,13 +20,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ridelens.llm.words import ALPHANUMERIC, hashed_words, phrase_hashes, phrase_starts
 
 #: Words in a fingerprinted phrase.
 PHRASE_WORDS = 5
 
-REPORT = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
+#: What is found out about each document.
+REPORT = {
+    "n_words": LongType(),
+    "n_hit": LongType(),
+    "n_items": LongType(),
+    "items_sha256": StringType(),
+    "contaminated": BooleanType(),
+}
 
 
 def winnow(phrases: np.ndarray, text_of: np.ndarray, window: int) -> np.ndarray:
@@ -102,25 +110,17 @@ def _digest(ids: set) -> str:
     return hashlib.sha256(",".join(sorted(str(i) for i in ids)).encode()).hexdigest()
 
 
-def find_benchmark_text(
+def _reported(
     docs: DataFrame,
+    kept: list[str],
     benchmark: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    item_col: str = "item_id",
-    item_text_col: str = "text",
-    span_words: int = 10,
-    block_words: int = 4_000_000,
+    text_col: str,
+    item_col: str,
+    item_text_col: str,
+    span_words: int,
+    block_words: int,
 ) -> DataFrame:
-    """One row per document row: how many of its words lie in spans shared with benchmark items, and which items.
-
-    Words are runs of letters, digits and characters beyond ASCII, with A-Z
-    folded. An item shorter than ``span_words`` counts when it occurs whole.
-    Null and empty texts have no words and are clean; an empty benchmark leaves
-    every document clean. Items without an id count as hits but are not listed;
-    repeated item ids count once. Repeated document rows each get their row, and
-    a null document id stays null.
-    """
+    """The columns ``kept`` of every document, followed by those of ``REPORT`` with two underscores before their names."""
     spark = docs.sparkSession
     blocks, pending, words = [], [], 0
     items = benchmark.select(F.col(item_col).cast("long"), F.col(item_text_col).cast("string"))
@@ -133,12 +133,18 @@ def find_benchmark_text(
     if pending:
         blocks.append(spark.sparkContext.broadcast(_Block(pending, span_words)))
 
+    at = kept.index(text_col) if text_col in kept else len(kept)
+    rows = docs.select(*kept) if text_col in kept else docs.select(*kept, text_col)
+    fields = [docs.schema[c] for c in kept]
+    fields += [StructField(f"__{c}", kind) for c, kind in REPORT.items()]
+    names = [f.name for f in fields]
+
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             n_words, n_hit = np.zeros(n, np.int64), np.zeros(n, np.int64)
             found: dict[int, set] = {}
-            parts = list(hashed_words(batch.column(1), ALPHANUMERIC, True))
+            parts = list(hashed_words(batch.column(at), ALPHANUMERIC, True))
             covers = [np.zeros(len(hashes) + 1, np.int64) for _, hashes, _ in parts]
             for block in blocks:
                 index = block.value
@@ -165,15 +171,51 @@ def find_benchmark_text(
             nothing = _digest(set())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
+                    *batch.columns[: len(kept)],
                     pa.array(n_words),
                     pa.array(n_hit),
                     pa.array([len(x) for x in ids], pa.int64()),
                     pa.array([_digest(x) if x else nothing for x in ids], pa.string()),
                     pa.array(n_hit > 0),
                 ],
-                ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"],
+                names,
             )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(match, REPORT)
+    return rows.mapInArrow(match, StructType(fields))
+
+
+def find_benchmark_text(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    span_words: int = 10,
+    block_words: int = 4_000_000,
+) -> DataFrame:
+    """One row per document row: how many of its words lie in spans shared with benchmark items, and which items.
+
+    Words are runs of letters, digits and characters beyond ASCII, with A-Z
+    folded. An item shorter than ``span_words`` counts when it occurs whole.
+    Null and empty texts have no words and are clean; an empty benchmark leaves
+    every document clean. Items without an id count as hits but are not listed;
+    repeated item ids count once. Repeated document rows each get their row, and
+    a null document id stays null.
+    """
+    found = _reported(docs, [id_col], benchmark, text_col, item_col, item_text_col, span_words, block_words)
+    return found.select(F.col(id_col).cast("long").alias("doc_id"), *[F.col(f"__{c}").alias(c) for c in REPORT])
+
+
+def drop_benchmark_text(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    span_words: int = 10,
+    block_words: int = 4_000_000,
+) -> DataFrame:
+    """The documents that share no span with the benchmark, with all their columns; see :func:`find_benchmark_text`."""
+    found = _reported(docs, docs.columns, benchmark, text_col, item_col, item_text_col, span_words, block_words)
+    return found.where("not __contaminated").select(*docs.columns)
