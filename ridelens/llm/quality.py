@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 #: White space that separates words.
 SPACES = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 #: Words in a phrase that counts as repeated when the text has it twice.
 PHRASE_WORDS = 8
 
@@ -31,20 +31,16 @@ RULES = {
 }
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
-
-
 def _repeated_words(words: str) -> Column:
     """Words that lie in a phrase which occurs twice or more.
 
-    Phrase hashes are packed with their position into one long and sorted, so
-    equal phrases become neighbours; each repeated phrase then covers its words
-    up to the next one.
+    Most texts repeat no phrase, which their distinct phrase hashes tell. For
+    the others, hashes are packed with their position into one long and sorted,
+    so equal phrases become neighbours; each repeated phrase then covers its
+    words up to the next one.
     """
-    hashed = f"""
-        transform(sequence(1, size({words}) - {PHRASE_WORDS - 1}),
-            i -> shiftleft(xxhash64(slice({words}, i, {PHRASE_WORDS})), bits) | i)"""
+    hashed = f"transform(sequence(1, size(words) - {PHRASE_WORDS - 1}), i -> xxhash64(slice(words, i, {PHRASE_WORDS})))"
+    packed = "sort_array(transform(hashes, (x, i) -> shiftleft(x, bits) | (i + 1)))"
     repeated = """
         filter(packed, (x, i) -> coalesce(shiftright(x, bits) = shiftright(get(packed, i - 1), bits), false)
             or coalesce(shiftright(x, bits) = shiftright(get(packed, i + 1), bits), false))"""
@@ -52,13 +48,15 @@ def _repeated_words(words: str) -> Column:
         aggregate(at, named_struct('words', 0L, 'last', -{PHRASE_WORDS}L),
             (sum, x) -> named_struct('words', sum.words + least({PHRASE_WORDS}L, x - sum.last), 'last', x),
             sum -> sum.words)"""
-    # One-element arrays bind a value to a name inside an expression.
+    # One-element arrays bind a value to a name inside an expression, so that it is computed once.
     return F.expr(
-        f"""if(size({words}) < {PHRASE_WORDS}, 0L,
-            transform(array(int(ceil(log2(size({words}) + 1)))), bits ->
-              transform(array(sort_array({hashed})), packed ->
-                transform(array(sort_array(transform({repeated}, x -> x & (shiftleft(1L, bits) - 1)))), at ->
-                  {covered})[0])[0])[0])"""
+        f"""transform(array({words}), words -> if(size(words) < {PHRASE_WORDS}, 0L,
+            transform(array({hashed}), hashes ->
+              if(size(array_distinct(hashes)) = size(hashes), 0L,
+                transform(array(int(ceil(log2(size(words) + 1)))), bits ->
+                  transform(array({packed}), packed ->
+                    transform(array(sort_array(transform({repeated}, x -> x & (shiftleft(1L, bits) - 1)))), at ->
+                      {covered})[0])[0])[0]))[0]))[0]"""
     )
 
 
@@ -71,14 +69,14 @@ def text_measures(text: Column) -> dict[str, Column]:
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
     words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     return {
         "words": words,
         "lines": lines,
         "n_words": F.size("words").cast("long"),
-        "word_chars": F.length(_without(text, SPACES)).cast("long"),
-        "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
-        "n_exclamations": (F.length(text) - F.length(_without(text, "!"))).cast("long"),
+        "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
+        "n_exclamations": F.regexp_count(text, F.lit("!")).cast("long"),
         "n_lines": F.size("lines").cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": _repeated_words("words"),
@@ -112,7 +110,7 @@ def rate_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     rules: Mapping[str, str] = RULES,
-    sample_rows: int = 2000,
+    sample_rows: int = 500,
 ) -> DataFrame:
     """One row per document row: its id, the measures, and ``rejected_by`` (null for documents that stay).
 

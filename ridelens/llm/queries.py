@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.chats import dialogue_messages, format_replies, learnt_text, parse_turns
 from ridelens.llm.decontamination import find_benchmark_text
+from ridelens.llm.language_model import score_text
 from ridelens.llm.mixture import mix_sources
 from ridelens.llm.near_duplicates import near_duplicate_groups
+from ridelens.llm.page_text import extract_page_text
+from ridelens.llm.personal_data import KINDS, find_personal_data, made_up_rows, train_tagger
 from ridelens.llm.quality import rate_quality
 from ridelens.llm.tables import written
 from ridelens.llm.token_files import document_positions, write_token_files
@@ -34,6 +37,26 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: spans of the fixed patterns counted and digested, and all spans.
+
+    The tagger is trained on made-up data between words of 200 documents.
+    """
+    docs = _table(spark, sf_dir, "documents")
+    contexts = docs.where("text is not null").select("text").limit(200).collect()
+    spans = F.col("spans")
+    found = find_personal_data(docs, train_tagger(made_up_rows(sorted(r.text for r in contexts))))
+    base = F.filter(spans, lambda s: s.by_pattern)
+    joined = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.by_pattern and s.kind = '{k}')) as long)").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(spans).alias("spans"))
+
+
+def visible_page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The text that a reader of each web page sees."""
+    return extract_page_text(_table(spark, sf_dir, "pages"), text_col="text")
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document: (doc_id, class_id, class_rows)."""
     return near_duplicate_groups(_table(spark, sf_dir, "documents")).select("doc_id", "class_id", "class_rows")
@@ -50,6 +73,14 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_benchmark_text(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document by a backoff model learnt from four of five folds."""
+    scored = score_text(_table(spark, sf_dir, "documents"), "crc32(cast(coalesce(cast(doc_id as string), '') as binary)) % 5 <> 1")
+    return scored.withColumn("held_out", ~F.col("trained")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures of every document's text, and whether the quality rules keep it."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
