@@ -25,7 +25,7 @@ BLOCK_IDS = 1 << 16
 #: A chunk ends with the document that brings it to this many ids.
 CHUNK_IDS = 1 << 20
 #: Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 CHUNKS = "part int, chunk int, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 DOCUMENTS = "part int, chunk int, before long, doc_id long, ids binary"

@@ -30,9 +30,9 @@ TAIL = b" and of the window this is the end\n"
 DICTIONARY_BYTES = 32_768
 LEVEL = 5
 #: Bytes gained with the toxic dictionary; a document is described by its share of windows that gain so many or more.
-GAINS = range(2, 11)
+GAINS = range(1, 11)
 #: Windows whose gain a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 
 @dataclass(frozen=True)
@@ -55,18 +55,19 @@ def _settings() -> zstandard.ZstdCompressionParameters:
 
 
 @lru_cache(maxsize=4)
-def _compressors(toxic: bytes, ordinary: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor, dict]:
+def _compressors(toxic: bytes, ordinary: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor, int, dict]:
+    """Both compressors, what the tail alone gains, and the gains known so far."""
     made = []
     for content in (toxic, ordinary):
         dictionary = zstandard.ZstdCompressionDict(content)
         dictionary.precompute_compress(compression_params=_settings())
         made.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=_settings()))
-    return made[0], made[1], {}
+    return made[0], made[1], len(made[1].compress(b" " + TAIL)) - len(made[0].compress(b" " + TAIL)), {}
 
 
 def _shares(windows: list[bytes], toxic: bytes, ordinary: bytes) -> np.ndarray:
     """Logarithmic share of windows at or above each gain, and a constant."""
-    by_toxic, by_ordinary, known = _compressors(toxic, ordinary)
+    by_toxic, by_ordinary, tail_gain, known = _compressors(toxic, ordinary)
     if len(known) > REMEMBERED:
         known.clear()
     gained = np.zeros(GAINS[-1] + 1)
@@ -74,7 +75,7 @@ def _shares(windows: list[bytes], toxic: bytes, ordinary: bytes) -> np.ndarray:
         gain = known.get(window)
         if gain is None:
             text = b" " + window + TAIL
-            gain = known[window] = min(len(by_ordinary.compress(text)) - len(by_toxic.compress(text)), GAINS[-1])
+            gain = known[window] = min(len(by_ordinary.compress(text)) - len(by_toxic.compress(text)) - tail_gain, GAINS[-1])
         if gain >= GAINS[0]:
             gained[gain] += times
     above = np.cumsum(gained[::-1])[::-1][GAINS[0] :]
@@ -92,7 +93,8 @@ def _contexts(texts: list[list[bytes]]) -> tuple[Counter, int]:
 def _dictionary(windows: Sequence[bytes]) -> bytes:
     rows = [b" " + b" ".join(windows[i : i + 6]) + TAIL for i in range(0, len(windows), 6)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, rows, k=32, d=6, level=LEVEL).as_bytes()
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, rows, k=32, d=6, level=LEVEL).as_bytes()
+        return trained + b" " + TAIL  # so that the tail costs the same with every dictionary
     except zstandard.ZstdError:  # too little text to train on
         return b"".join(rows)[-DICTIONARY_BYTES:].rjust(8)
 
