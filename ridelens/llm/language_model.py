@@ -194,7 +194,7 @@ def score_text(
     id_col: str = "doc_id",
     text_col: str = "text",
     order: int = 2,
-    block_words: int = 3_000_000,
+    block_words: int = 1_500_000,
 ) -> DataFrame:
     """Log10 probability of every document: one row per document row, in the columns ``SCORES``.
 
