@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from ridelens.llm.tables import by_small_batches
 from ridelens.llm.words import ALPHANUMERIC, hashed_words, phrase_hashes, phrase_starts
 
 #: Words in a fingerprinted phrase.
@@ -181,7 +182,7 @@ def _reported(
                 names,
             )
 
-    return rows.mapInArrow(match, StructType(fields))
+    return by_small_batches(rows).mapInArrow(match, StructType(fields))
 
 
 def find_benchmark_text(

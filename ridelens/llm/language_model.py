@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import written
+from ridelens.llm.tables import by_small_batches, written
 from ridelens.llm.words import hashed_words, mix
 
 #: Counts up to this one are discounted.
@@ -82,7 +82,7 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
             yield block()
 
     names = [c.split()[0] for c in BLOCKS.split(", ")]
-    return docs.mapInArrow(cut, BLOCKS)
+    return by_small_batches(docs).mapInArrow(cut, BLOCKS)
 
 
 class _Block:
@@ -221,7 +221,7 @@ def score_text(
                     own = np.bincount(which, block.trained, len(keys)).astype(np.uint32)
                     yield _note_batch(list(block.notes(level, own, buckets)))
 
-    notes = blocks.mapInArrow(ask_counts, NOTES)
+    notes = by_small_batches(blocks, 1).mapInArrow(ask_counts, NOTES)
     answers = written(notes.groupBy("level", "bucket").applyInArrow(_add_counts, ANSWERS), "counts")
     width = DISCOUNTED + 3
     sums = answers.groupBy("level").agg(*[F.sum(F.get("totals", F.lit(k))).alias(f"n{k}") for k in range(width)]).collect()

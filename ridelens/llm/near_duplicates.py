@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import written
+from ridelens.llm.tables import by_small_batches, written
 from ridelens.llm.words import hashed_words, mix, phrase_hashes
 
 #: Two texts are near duplicates when this share of their phrases is common, in order.
@@ -120,7 +120,7 @@ def _sketched(rows: DataFrame, sketches: int, picks: int) -> DataFrame:
                 ["doc_id", "copy_key", "sketches"],
             )
 
-    return rows.mapInArrow(sketch, "doc_id long, copy_key binary, sketches array<long>")
+    return by_small_batches(rows).mapInArrow(sketch, "doc_id long, copy_key binary, sketches array<long>")
 
 
 def _phrase_table(rows: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def _phrase_table(rows: DataFrame) -> DataFrame:
             packed = pa.array([p.tobytes() for p in _texts(batch.column(1))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["copy_key", "phrases"])
 
-    return rows.select("copy_key", "text").mapInArrow(phrases, "copy_key binary, phrases binary")
+    return by_small_batches(rows.select("copy_key", "text")).mapInArrow(phrases, "copy_key binary, phrases binary")
 
 
 def _verified(pairs: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -209,7 +209,13 @@ def near_duplicate_groups(
         candidates.select(F.col("copy_key").alias("a"), "rank"), "a"
     )
     waiting = members = written(members, "members")
-    links = None
+    # One comparison settles most copies: that with the foremost centre of all their sets.
+    centres = members.groupBy("sketch").agg(F.max(F.struct("rank", "a")).alias("centre"))
+    foremost = members.join(centres, "sketch").groupBy("a").agg(F.max("centre").alias("centre"))
+    foremost = foremost.select("a", F.col("centre.a").alias("b")).where("a <> b")
+    found = written(_verified(foremost, phrases), "verified")
+    links = None if found.isEmpty() else found
+    groups = None if links is None else _components(links)
     while True:
         centres = waiting.groupBy("sketch").agg(F.max(F.struct("rank", "a")).alias("centre"))
         centres = centres.select("sketch", F.col("centre.a").alias("b"))

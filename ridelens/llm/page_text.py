@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ridelens.llm.tables import by_small_batches
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]*)))?")
 
@@ -229,4 +231,5 @@ def extract_page_text(pages: DataFrame, html_col: str = "html", text_col: str =
             texts = pa.array([page_to_text(h.as_py()) for h in batch.column(len(names) - 1)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names)
 
-    return pages.select(*[pages[f.name] for f in kept], pages[html_col].cast("string").alias(text_col)).mapInArrow(extract, StructType(fields))
+    rows = pages.select(*[pages[f.name] for f in kept], pages[html_col].cast("string").alias(text_col))
+    return by_small_batches(rows).mapInArrow(extract, StructType(fields))

@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ridelens.llm.tables import by_small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -337,4 +339,4 @@ def find_personal_data(docs: DataFrame, weights: dict, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(span))], ["doc_id", "spans"])
 
     rows = docs.selectExpr(f"cast(`{id_col}` as long) as doc_id", f"cast(`{text_col}` as string) as text")
-    return rows.mapInArrow(find, "doc_id long, spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>")
+    return by_small_batches(rows).mapInArrow(find, "doc_id long, spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>")

@@ -12,3 +12,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def by_small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """``df`` in a session that hands Python so few rows at once, as whole texts are long."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return df

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ridelens.llm.tables import by_small_batches
+
 BLOCK_IDS = 1 << 16
 #: A chunk ends with the document that brings it to this many ids.
 CHUNK_IDS = 1 << 20
@@ -115,7 +117,7 @@ def write_token_files(
             yield packed()
 
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(pack, CHUNKS).write.parquet(f"{path}/chunks")
+    by_small_batches(ordered).mapInArrow(pack, CHUNKS).write.parquet(f"{path}/chunks")
 
     chunks = docs.sparkSession.read.schema(CHUNKS).parquet(f"{path}/chunks").select("part", "chunk", "n_ids", F.size("doc_ids").alias("n_docs"))
     parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
@@ -146,7 +148,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(x, k) for x, k in zip(columns, kinds)], ["part", "chunk", "before", "doc_id", "ids"]
                 )
 
-    chunks = spark.read.schema(CHUNKS).parquet(f"{path}/chunks")
+    chunks = by_small_batches(spark.read.schema(CHUNKS).parquet(f"{path}/chunks"), 8)
     return chunks.select("part", "chunk", "doc_ids", "lengths", "planes").mapInArrow(unpack, DOCUMENTS)
 
 

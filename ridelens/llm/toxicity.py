@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ridelens.llm.tables import by_small_batches
+
 #: A window is a word, or a piece of a very long one. Bytes beyond ASCII count as letters.
 WINDOW = re.compile(rb"[a-z\x80-\xff]{1,48}")
 #: Follows each window, as zstandard looks for no matches in the last bytes of its input.
@@ -132,7 +134,7 @@ def train_toxicity(texts: Sequence[str | None], toxic: Sequence[int]) -> Toxicit
     random.Random(1).shuffle(rows)
     toxic_dictionary = _dictionary(rows)
     ordinary_dictionary = _dictionary([w for text in of[0] for w in text][:300_000])
-    shares = np.array([_shares(w, toxic_dictionary, ordinary_dictionary) for w in windows]).reshape(len(windows), -1)
+    shares = np.array([_shares(w, toxic_dictionary, ordinary_dictionary) for w in windows]).reshape(len(windows), len(GAINS) + 1)
     weights = _calibrated(shares, np.asarray(toxic, float)) if len(windows) else np.zeros(len(GAINS) + 1)
     return ToxicityModel(toxic_dictionary, ordinary_dictionary, tuple(weights.tolist()))
 
@@ -143,7 +145,7 @@ def labelled_sample(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    rows_per_label: int = 2000,
+    rows_per_label: int = 1000,
 ) -> tuple[list[str | None], list[int]]:
     """Texts and labels to train on: at most ``rows_per_label`` of each label, chosen by a hash of the id."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null")
@@ -178,4 +180,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             scores = pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30))))
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + [scores], names)
 
-    return docs.mapInArrow(score, StructType(fields))
+    return by_small_batches(docs).mapInArrow(score, StructType(fields))
