@@ -35,3 +35,8 @@ def normalize_name(c: Column | str) -> Column:
     fold_accents = F.pandas_udf(_accent_folder(), "string")
     folded = F.lower(fold_accents(col))
     return F.trim(F.regexp_replace(folded, r"\s+", " "))
+
+
+def strip_spaces(c: Column) -> Column:
+    """Text without the white space around it, tabs and line ends included."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")

@@ -19,6 +19,13 @@ MDY_PATTERN = "M/d/yyyy H:mm"  # month, day, hour one or two digits: 1/5/2018 7:
 PADDED_PATTERN = "MM/dd/yyyy HH:mm"  # every field two digits: 01/05/2018 07:13
 ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"  # 2018-07-01 08:56:00
 
+# The digits each pattern calls for; Spark's parser alone would also take 001/3/2018 or a signed year.
+TEXT_SHAPES = {
+    MDY_PATTERN: r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z",
+    PADDED_PATTERN: r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z",
+    ISO_PATTERN: r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+}
+
 # Labels parse_any_time reports for the form that matched.
 FORMAT_MDY = "mdy"
 FORMAT_ISO = "iso"
@@ -30,7 +37,10 @@ def _col(c: Column | str) -> Column:
 
 def parse_time(c: Column | str, pattern: str = MDY_PATTERN) -> Column:
     """Text to timestamp with one pattern; text that does not match is NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(pattern))
+    text = _col(c)
+    if pattern in TEXT_SHAPES:
+        text = F.when(text.rlike(TEXT_SHAPES[pattern]), text)
+    return F.try_to_timestamp(text, F.lit(pattern))
 
 
 def parse_epoch_seconds(c: Column | str, pattern: str = PADDED_PATTERN) -> Column:

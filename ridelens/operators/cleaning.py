@@ -100,9 +100,9 @@ def extract_overlap(raw: DataFrame) -> DataFrame:
 
 
 def file_quarter(source_file: Column | str) -> Column:
-    """The quarter digit that follows '_q' in an extract file name."""
+    """The quarter digit that follows '_q' in an extract file name, NULL if there is none."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.regexp_extract(c, r"_q(\d)", 1).cast("int")
+    return F.regexp_extract(c, r"_q(\d)", 1).try_cast("int")
 
 
 def late_rows(raw: DataFrame) -> DataFrame:

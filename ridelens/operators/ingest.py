@@ -32,16 +32,5 @@ def load_ride_extracts(raw: DataFrame, pattern: str = MDY_PATTERN) -> DataFrame:
     return parse_time_columns(raw, TIME_COLUMNS, pattern)
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a table that arrives in fewer partitions than the cluster has cores.
-
-    A no-op for large inputs, which arrive in many splits; for a small input
-    held in one unsplittable file it lets the work that reuses it run on every
-    core. Worth its one shuffle only where the rows are reused.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def filter_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull())

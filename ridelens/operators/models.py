@@ -16,7 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.calendar import iso_weekday
@@ -24,7 +24,6 @@ from ridelens.operators.joins import attach
 
 CASUAL = "Casual Member"
 ANNUAL = "Annual Member"
-PLAUSIBLE_MIN, PLAUSIBLE_MAX = 60, 86_399
 
 
 def start_features(trips: DataFrame) -> DataFrame:
@@ -52,32 +51,32 @@ def split_by_start_month(trips: DataFrame, last_training_month: int = 9) -> tupl
 
 def station_duration_encoding(train: DataFrame) -> DataFrame:
     """Per origin station and hour: the training median of log duration and its support."""
-    logd = F.log(F.col("trip_duration_seconds").cast("double"))
+    logd = _log_duration()
     return train.groupBy("f_station", "f_hour").agg(
         F.percentile_approx(logd, 0.5, 1000).alias("enc_station_hour"),
         F.count(F.lit(1)).cast("double").alias("enc_support"),
     )
 
 
-def _plausible(df: DataFrame) -> DataFrame:
-    d = F.col("trip_duration_seconds")
-    return df.where(d.between(PLAUSIBLE_MIN, PLAUSIBLE_MAX))
+def _log_duration() -> Column:
+    """Log of the duration, which extremes hardly move; zero and negative durations count as one second."""
+    return F.log(F.greatest(F.col("trip_duration_seconds"), F.lit(1)).cast("double"))
 
 
 def fit_duration_model(train: DataFrame, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
     """Gradient-boosted trees on log duration; returns the model and the station encoding it needs.
 
-    Trained on plausible durations (one minute to one day). The log target
+    Trained on every trip that has a duration. The log target
     makes the prediction a typical (median-like) duration rather than a mean
     dragged up by bikes kept for days, which is what an absolute-error target
     rewards.
     """
-    rows = _plausible(start_features(train))
+    rows = start_features(train).where("trip_duration_seconds is not null")
     enc = station_duration_encoding(rows)
     station_enc = rows.groupBy("f_station").agg(
         F.percentile_approx(F.log(F.col("trip_duration_seconds").cast("double")), 0.5, 1000).alias("enc_station")
     )
-    data = _encode(rows, enc, station_enc).withColumn("label", F.log(F.col("trip_duration_seconds").cast("double")))
+    data = _encode(rows, enc, station_enc).withColumn("label", _log_duration())
     assembler = VectorAssembler(
         inputCols=[
             "f_hour", "f_weekday", "f_weekend", "f_casual", "f_user_known",
@@ -186,30 +185,25 @@ def station_zones(stations: DataFrame, k: int = 8, seed: int = 11) -> tuple[Data
 # --- next-day demand ---------------------------------------------------------------------------
 
 
-def next_day_forecast(series: DataFrame, weeks: int = 4) -> DataFrame:
-    """Hourly departures per station for the day after the series ends.
+def next_day_forecast(series: DataFrame) -> DataFrame:
+    """Hourly departures per station for the day after the last one with a departure.
 
-    Seasonal-naive blend: half the mean of the same hour on the same weekday
-    over the last ``weeks`` weeks, half the mean of the same hour over the last
-    seven days. Built from aggregates over the dense hourly series.
+    Half comes from the same hour on the same weekday, half from the same hour
+    on any day. Both are means over the whole past series in which a day counts
+    half as much as one two weeks, or three days, later. A series without any
+    departure gives no forecast.
     """
-    last_day = series.agg(F.max(F.to_date("hour_start"))).first()[0]
-    s = series.withColumns({"day": F.to_date("hour_start"), "d": F.lit(last_day)}).where(
-        F.col("day") > F.date_sub(F.col("d"), 7 * weeks)
-    )
-    target = F.date_add(F.col("d"), 1)
-    same_wd = F.dayofweek("day") == F.dayofweek(target)
-    recent = F.col("day") > F.date_sub(F.col("d"), 7)
-    agg = s.groupBy("station_id", F.hour("hour_start").alias("h"), "d").agg(
-        F.avg(F.when(same_wd, F.col("departures"))).alias("same_weekday"),
-        F.avg(F.when(recent, F.col("departures"))).alias("last_week"),
-    )
-    fc = 0.5 * F.coalesce(F.col("same_weekday"), F.lit(0.0)) + 0.5 * F.coalesce(F.col("last_week"), F.lit(0.0))
-    return agg.select(
-        "station_id",
-        (F.to_timestamp(F.date_add(F.col("d"), 1)) + F.make_interval(hours=F.col("h"))).alias("hour_start"),
-        fc.alias("forecast_departures"),
+    last_day = series.where("departures > 0").agg(F.max(F.to_date("hour_start"))).first()[0]
+    day, last = F.to_date("hour_start"), F.lit(last_day).cast("date")
+    past = series.withColumn("age", F.date_diff(last, day)).where("age >= 0")
+    same_weekday = F.when(F.col("age") % 7 == 6, F.pow(F.lit(0.5), F.col("age") / 14))
+    any_day = F.pow(F.lit(0.5), F.col("age") / 3)
+    mean = lambda weight: F.coalesce(F.sum(weight * F.col("departures")) / F.sum(weight), F.lit(0.0))
+    forecast = past.groupBy("station_id", F.hour("hour_start").alias("h")).agg(
+        (0.5 * mean(same_weekday) + 0.5 * mean(any_day)).alias("forecast_departures")
     )
+    hour = F.to_timestamp(F.date_add(last, 1)) + F.make_interval(hours=F.col("h"))
+    return forecast.select("station_id", hour.alias("hour_start"), "forecast_departures")
 
 
 # --- duration anomalies ------------------------------------------------------------------------

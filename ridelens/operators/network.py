@@ -49,6 +49,8 @@ def pagerank(
         .checkpoint(eager=True)
     )
     n = nodes.count()
+    if not n:
+        return nodes.select(F.col("node").alias("station_id"), F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("wsum"))
     norm = (
         edges.join(out_w, "src")
@@ -82,6 +84,8 @@ def pagerank(
             prev = ranks
             if change < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds; allow more, or a larger tol than {tol}")
     return ranks.select(F.col("node").alias("station_id"), "rank")
 
 

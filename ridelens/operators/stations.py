@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.text import normalize_name
+from ridelens.functions.text import normalize_name, strip_spaces
 from ridelens.functions.times import parse_any_time
 from ridelens.operators.joins import DEFAULT_BROADCAST_LIMIT_ROWS, attach, measured
 
@@ -39,7 +39,7 @@ def fold_updates(updates: DataFrame, dedupe: bool = True) -> DataFrame:
     rows = distinct_updates(updates) if dedupe else updates
     return rows.groupBy("station_id").agg(
         F.max_by(F.struct("capacity", "lat", "lon", "status"), _order_key()).alias("last"),
-        F.max_by(F.trim("station_name"), named).alias("u_name"),
+        F.max_by(strip_spaces(F.col("station_name")), named).alias("u_name"),
         F.max("effective_at").alias("updated_at"),
     )
 
@@ -53,7 +53,7 @@ def dimension_from_folded(stations: DataFrame, folded: DataFrame) -> DataFrame:
     """The current dimension from the start-of-year list and the per-station folded changes."""
     base = stations.select(
         "station_id",
-        F.trim("station_name").alias("s_name"),
+        strip_spaces(F.col("station_name")).alias("s_name"),
         F.col("capacity").alias("s_capacity"),
         F.col("lat").alias("s_lat"),
         F.col("lon").alias("s_lon"),
@@ -78,7 +78,7 @@ def history(stations: DataFrame, updates: DataFrame, base_valid_from: str = BASE
     base = stations.select(
         "station_id",
         F.lit(-1).cast("bigint").alias("update_id"),
-        F.trim("station_name").alias("station_name"),
+        strip_spaces(F.col("station_name")).alias("station_name"),
         "capacity",
         "lat",
         "lon",
@@ -88,7 +88,7 @@ def history(stations: DataFrame, updates: DataFrame, base_valid_from: str = BASE
     changes = distinct_updates(updates).select(
         "station_id",
         "update_id",
-        F.trim("station_name").alias("station_name"),
+        strip_spaces(F.col("station_name")).alias("station_name"),
         "capacity",
         "lat",
         "lon",

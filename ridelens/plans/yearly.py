@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -133,23 +132,20 @@ def reconcile_trip_values(
 def run_year_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Run the whole yearly job from ``input_dir`` into ``output_dir``.
 
-    Writes ``trips`` (typed rows), ``monthly_counts``, ``hour_month_matrix`` and
+    Writes ``trips`` (typed rows), ``enriched`` (with month and hour), ``monthly_counts``, ``hour_month_matrix`` and
     ``peer_stats`` into a new run folder under ``output_dir`` and commits it as
     the current run, replacing the earlier run's outputs without deleting them;
-    returns the written peer statistics. The typed table is read back once and
-    the enriched rows are kept for the three analyses, so all outputs agree.
+    returns the written peer statistics. All three analyses read the written
+    enriched table, so they agree.
     """
     use_utc(spark)
     out = start_run(output_dir)
     ingest_ops.load_ride_extracts(read_rides(spark, input_dir)).write.parquet(f"{out}/trips")
-    enriched = ingest_ops.spread_if_narrow(cal_ops.enrich_calendar(spark.read.parquet(f"{out}/trips")))
-    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        demand_ops.monthly_counts(enriched).coalesce(1).write.parquet(f"{out}/monthly_counts")
-        demand_ops.hour_month_matrix(enriched).coalesce(1).write.parquet(f"{out}/hour_month_matrix")
-        peer_ops.peer_duration_stats(enriched).write.parquet(f"{out}/peer_stats")
-    finally:
-        enriched.unpersist()
+    cal_ops.enrich_calendar(spark.read.parquet(f"{out}/trips")).write.parquet(f"{out}/enriched")
+    enriched = spark.read.parquet(f"{out}/enriched")
+    demand_ops.monthly_counts(enriched).coalesce(1).write.parquet(f"{out}/monthly_counts")
+    demand_ops.hour_month_matrix(enriched).coalesce(1).write.parquet(f"{out}/hour_month_matrix")
+    peer_ops.peer_duration_stats(enriched).write.parquet(f"{out}/peer_stats")
     commit_run(spark, output_dir, out)
     return spark.read.parquet(f"{out}/peer_stats")
 

@@ -60,4 +60,4 @@ def csv_scan(spark: SparkSession, path: str | Sequence[str], sep: str = ",") ->
     Inference costs an extra pass over the files; use read_csv_extracts with a
     declared schema for large inputs.
     """
-    return spark.read.csv(path if isinstance(path, str) else list(path), header=True, inferSchema=True, sep=sep)
+    return spark.read.csv(path if isinstance(path, str) else list(path), header=True, inferSchema=True, sep=sep, escape='"')
