@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.tables import by_small_batches, written
@@ -183,8 +183,8 @@ def near_duplicate_groups(
 
     In each set of texts that share a sketch, all are compared with the one that
     shares sketches with the most texts, since edited copies meet at their
-    original. What stays apart is compared with further such centres, until a
-    pass links nothing new. Two texts at the threshold share eight of twenty
+    original. What stays apart is compared with further such centres, twice as
+    many in each pass, until a pass links nothing new. Two texts at the threshold share eight of twenty
     sketches on average, and none with a probability below 0.0001.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -216,9 +216,11 @@ def near_duplicate_groups(
     found = written(_verified(foremost, phrases), "verified")
     links = None if found.isEmpty() else found
     groups = None if links is None else _components(links)
+    per_set = 1
+    foremost_first = Window.partitionBy("sketch").orderBy(F.desc("rank"), F.desc("a"))
     while True:
-        centres = waiting.groupBy("sketch").agg(F.max(F.struct("rank", "a")).alias("centre"))
-        centres = centres.select("sketch", F.col("centre.a").alias("b"))
+        placed = waiting.withColumn("place", F.row_number().over(foremost_first))
+        centres = placed.where(F.col("place") <= per_set).select("sketch", F.col("a").alias("b"))
         pairs = members.join(centres, "sketch").where("a <> b").select("a", "b")
         if links is not None:
             label = groups.withColumnRenamed("label", "label_a").withColumnRenamed("key", "a")
@@ -230,14 +232,15 @@ def near_duplicate_groups(
             break
         links = found if links is None else links.union(found)
         groups = _components(links)
-        # Texts in the group of their set's centre are settled there, and so is the centre itself.
-        centre_group = centres.join(groups.withColumnRenamed("key", "b"), "b", "left").withColumnRenamed("label", "centre_label")
+        # Texts in the group of a centre of their set are settled there, and so are the centres themselves.
+        settled = centres.join(groups.withColumnRenamed("key", "b"), "b").select("sketch", "label").distinct()
         waiting = (
             waiting.join(groups.withColumnRenamed("key", "a"), "a", "left")
-            .join(centre_group, "sketch")
-            .where((F.col("a") != F.col("b")) & ~F.coalesce(F.col("label") == F.col("centre_label"), F.lit(False)))
+            .join(settled, ["sketch", "label"], "left_anti")
+            .join(centres.withColumnRenamed("b", "a"), ["sketch", "a"], "left_anti")
             .select("sketch", "a", "rank")
         )
+        per_set *= 2
         waiting = written(waiting, "waiting")
     ids = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     if links is None:
