@@ -183,8 +183,8 @@ def near_duplicate_groups(
 
     In each set of texts that share a sketch, all are compared with the one that
     shares sketches with the most texts, since edited copies meet at their
-    original. What stays apart is compared with further such centres, twice as
-    many in each pass, until a pass links nothing new. Two texts at the threshold share eight of twenty
+    original. What stays apart is compared with further such centres, up to
+    four in each pass, until a pass links nothing new. Two texts at the threshold share eight of twenty
     sketches on average, and none with a probability below 0.0001.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -240,7 +240,7 @@ def near_duplicate_groups(
             .join(centres.withColumnRenamed("b", "a"), ["sketch", "a"], "left_anti")
             .select("sketch", "a", "rank")
         )
-        per_set *= 2
+        per_set = min(2 * per_set, 4)
         waiting = written(waiting, "waiting")
     ids = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     if links is None:
