@@ -27,6 +27,9 @@ SHINGLE_WORDS = 5
 
 COLUMNS = ("doc_id", "class_id", "class_rows", "copy_key", "group_key")
 
+#: Sets with more texts left than this are split by stricter sketches: (sketches, picks) of these.
+CROWD, STRICTER = 32, (320, 16)
+
 _SCATTER = np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -55,8 +58,9 @@ def _sketches(phrases: np.ndarray, seeds: np.ndarray, picks: int) -> np.ndarray:
 
     def below(limit: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         parts = []
-        for start in range(0, n, 1 << 15):
-            ranks = (phrases[start : start + (1 << 15)] ^ seeds[:, None]) * _SCATTER
+        step = (1 << 20) // len(seeds) + 1
+        for start in range(0, n, step):
+            ranks = (phrases[start : start + step] ^ seeds[:, None]) * _SCATTER
             order, at = np.nonzero(ranks <= limit)
             parts.append((order, at + start, ranks[order, at]))
         return tuple(np.concatenate(x) for x in zip(*parts))
@@ -78,14 +82,22 @@ def _sketches(phrases: np.ndarray, seeds: np.ndarray, picks: int) -> np.ndarray:
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Common phrases in order over all phrases of both, aligned within the band that ``SIMILARITY`` leaves.
 
-    Labelled phrases are unique within a text, so the alignment is the longest
-    increasing run of matched positions.
+    Texts below ``SIMILARITY`` in any order are not aligned, and get what they have in common.
+
+    Labelled phrases are unique within a text (but for rare equal hashes, of
+    which one counts), so the alignment is the longest increasing run of
+    matched positions.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
         return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    both = np.concatenate([a, b])
+    both.sort()
+    most = np.count_nonzero(both[1:] == both[:-1])
+    if most < SIMILARITY * (len(a) + len(b) - most):  # whatever the order
+        return most / (len(a) + len(b) - most)
+    _, at_a, at_b = np.intersect1d(a, b, return_indices=True)
     band = max(len(a), len(b)) - SIMILARITY * max(len(a), len(b))
     near = np.abs(at_a - at_b) <= band
     at_b = at_b[near][np.argsort(at_a[near])]
@@ -107,26 +119,55 @@ def _texts(batch_texts: pa.Array) -> Iterator[np.ndarray]:
             yield _phrases(words[begin:end])
 
 
+def _seeds(sketches: int) -> np.ndarray:
+    return mix(np.arange(1, sketches + 1, dtype=np.uint64))
+
+
+def _sketch_arrays(texts: Iterator[np.ndarray], seeds: np.ndarray, picks: int) -> list[pa.Array]:
+    """Number of phrases and sketches of each text."""
+    found, sizes = [np.zeros(0, np.int64)], []
+    for phrases in texts:
+        found.append(_sketches(phrases, seeds, picks))
+        sizes.append(len(phrases))
+    ends = np.cumsum([len(x) for x in found]).astype(np.int32)
+    return [pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))]
+
+
 def _sketched(rows: DataFrame, sketches: int, picks: int) -> DataFrame:
-    seeds = mix(np.arange(1, sketches + 1, dtype=np.uint64))
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = _sketch_arrays(_texts(batch.column(2)), _seeds(sketches), picks)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *arrays], ["doc_id", "copy_key", "size", "sketches"])
+
+    return by_small_batches(rows).mapInArrow(sketch, "doc_id long, copy_key binary, size int, sketches array<long>")
+
+
+def _sketched_again(phrases: DataFrame) -> DataFrame:
+    """Stricter sketches of texts whose phrases are known."""
+    sketches, picks = STRICTER
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_sketches(p, seeds, picks) for p in _texts(batch.column(2))]
-            ends = np.cumsum([0] + [len(x) for x in found]).astype(np.int32)
-            values = pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(ends), values)],
-                ["doc_id", "copy_key", "sketches"],
-            )
+            texts = (mix(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64)) for x in batch.column(1))
+            arrays = _sketch_arrays(texts, _seeds(sketches), picks)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["copy_key", "size", "sketches"])
+
+    return by_small_batches(phrases).mapInArrow(sketch, "copy_key binary, size int, sketches array<long>")
+
 
-    return by_small_batches(rows).mapInArrow(sketch, "doc_id long, copy_key binary, sketches array<long>")
+def _shared(texts: DataFrame) -> DataFrame:
+    """One row per text and sketch that it shares with other texts, and with how many."""
+    picked = written(texts.withColumn("sketch", F.explode("sketches")).drop("sketches"), "picked")
+    sets = written(picked.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1"), "sets")
+    return written(picked.join(sets, "sketch"), "shared")
 
 
 def _phrase_table(rows: DataFrame) -> DataFrame:
+    """Each text's labelled phrases in order, cut to 32 bits as only two texts at a time are compared."""
+
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = pa.array([p.tobytes() for p in _texts(batch.column(1))], pa.binary())
+            packed = pa.array([p.astype(np.uint32).tobytes() for p in _texts(batch.column(1))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["copy_key", "phrases"])
 
     return by_small_batches(rows.select("copy_key", "text")).mapInArrow(phrases, "copy_key binary, phrases binary")
@@ -137,18 +178,23 @@ def _verified(pairs: DataFrame, phrases: DataFrame) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unpack = lambda x: np.frombuffer(x.as_py(), np.uint64)
+            unpack = lambda x: np.frombuffer(x.as_py(), np.uint32)
             similar = [
                 aligned_similarity(unpack(a), unpack(b)) >= SIMILARITY for a, b in zip(batch.column(2), batch.column(3))
             ]
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
-    return (
+    pairs = written(pairs, "pairs")
+    # Many texts are compared with few centres: only the phrases of those are shuffled on their side.
+    centres = phrases.select(F.col("copy_key").alias("b"), F.col("phrases").alias("phrases_b"))
+    centres = centres.join(pairs.select("b").distinct(), "b", "left_semi")
+    verified = (
         pairs.join(phrases.select(F.col("copy_key").alias("a"), F.col("phrases").alias("phrases_a")), "a")
-        .join(phrases.select(F.col("copy_key").alias("b"), F.col("phrases").alias("phrases_b")), "b")
+        .join(centres, "b")
         .select("a", "b", "phrases_a", "phrases_b")
         .mapInArrow(align, "a binary, b binary")
     )
+    return written(verified, "verified")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -167,7 +213,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sketches: int = 20, picks: int = 4
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sketches: int = 32, picks: int = 6
 ) -> DataFrame:
     """One row per document row with its group, in the columns ``COLUMNS``.
 
@@ -183,8 +229,9 @@ def near_duplicate_groups(
 
     In each set of texts that share a sketch, all are compared with the one that
     shares sketches with the most texts, since edited copies meet at their
-    original. What stays apart is compared with further such centres, up to
-    four in each pass, until a pass links nothing new. Two texts at the threshold share eight of twenty
+    original. Texts that stay apart from it become centres in turn, until every
+    text is in the group of a centre of its set or was one itself. Sets in which many texts stay apart, as they share long
+    passages, are first split by stricter sketches. Two texts at the threshold share eight of the
     sketches on average, and none with a probability below 0.0001.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -192,10 +239,10 @@ def near_duplicate_groups(
         F.col(id_col).cast("long").alias("doc_id"), F.unhex(F.md5(text)).alias("copy_key"), text.alias("text")
     )
     sketched = written(_sketched(rows, sketches, picks), "sketches")
-    texts = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
-    picked = written(texts.select("doc_id", "copy_key", F.explode("sketches").alias("sketch")), "picked")
-    shared = picked.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = written(picked.join(shared, "sketch"), "shared")
+    texts = sketched.groupBy("copy_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")
+    )
+    shared = _shared(texts)
     candidates = shared.groupBy("doc_id", "copy_key").agg(F.sum("texts").alias("rank"))
     candidates = written(candidates.withColumnRenamed("doc_id", "first_id"), "candidates")
     one_row_each = rows.join(
@@ -205,50 +252,55 @@ def near_duplicate_groups(
     )
     phrases = written(_phrase_table(one_row_each).dropDuplicates(["copy_key"]), "phrases")
 
-    members = shared.select("sketch", F.col("copy_key").alias("a")).join(
-        candidates.select(F.col("copy_key").alias("a"), "rank"), "a"
-    )
-    waiting = members = written(members, "members")
+    ranks = candidates.select(F.col("copy_key").alias("a"), "rank")
+
+    def ranked(shared: DataFrame) -> DataFrame:
+        return written(shared.select("sketch", F.col("copy_key").alias("a"), "size").join(ranks, "a"), "members")
+
+    waiting = members = ranked(shared)
     # One comparison settles most copies: that with the foremost centre of all their sets.
     centres = members.groupBy("sketch").agg(F.max(F.struct("rank", "a")).alias("centre"))
     foremost = members.join(centres, "sketch").groupBy("a").agg(F.max("centre").alias("centre"))
-    foremost = foremost.select("a", F.col("centre.a").alias("b")).where("a <> b")
-    found = written(_verified(foremost, phrases), "verified")
-    links = None if found.isEmpty() else found
-    groups = None if links is None else _components(links)
+    links = _verified(foremost.select("a", F.col("centre.a").alias("b")).where("a <> b"), phrases)
+    groups = _components(links)
     per_set = 1
     foremost_first = Window.partitionBy("sketch").orderBy(F.desc("rank"), F.desc("a"))
-    while True:
-        placed = waiting.withColumn("place", F.row_number().over(foremost_first))
-        centres = placed.where(F.col("place") <= per_set).select("sketch", F.col("a").alias("b"))
-        pairs = members.join(centres, "sketch").where("a <> b").select("a", "b")
-        if links is not None:
-            label = groups.withColumnRenamed("label", "label_a").withColumnRenamed("key", "a")
-            other = groups.withColumnRenamed("label", "label_b").withColumnRenamed("key", "b")
-            pairs = pairs.join(label, "a", "left").join(other, "b", "left")
-            pairs = pairs.where(~F.col("label_a").eqNullSafe(F.col("label_b")) | F.col("label_a").isNull())
-        found = written(_verified(pairs.select("a", "b").distinct(), phrases), "verified")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        groups = _components(links)
+    while not waiting.isEmpty():
+        labelled = waiting.join(groups.withColumnRenamed("key", "a"), "a", "left")
+        placed = labelled.withColumn("place", F.row_number().over(foremost_first)).where(F.col("place") <= per_set)
+        centres = written(placed.select("sketch", F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b")), "centres")
+        others = members.join(groups.withColumnRenamed("key", "a"), "a", "left")
+        apart = (others.a != centres.b) & ~F.coalesce(others.label == centres.label_b, F.lit(False))
+        alike = F.least("size", "size_b") >= SIMILARITY * F.greatest("size", "size_b")
+        pairs = others.join(centres, (others.sketch == centres.sketch) & apart & alike).select("a", "b")
+        found = _verified(pairs.distinct(), phrases)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = _components(links)
         # Texts in the group of a centre of their set are settled there, and so are the centres themselves.
         settled = centres.join(groups.withColumnRenamed("key", "b"), "b").select("sketch", "label").distinct()
         waiting = (
             waiting.join(groups.withColumnRenamed("key", "a"), "a", "left")
             .join(settled, ["sketch", "label"], "left_anti")
-            .join(centres.withColumnRenamed("b", "a"), ["sketch", "a"], "left_anti")
-            .select("sketch", "a", "rank")
+            .join(centres.select("sketch", F.col("b").alias("a")), ["sketch", "a"], "left_anti")
         )
-        per_set = min(2 * per_set, 4)
-        waiting = written(waiting, "waiting")
+        waiting = written(waiting.select(*members.columns), "waiting")
+        if per_set == 1:
+            crowded = waiting.groupBy("sketch").count().where(F.col("count") > CROWD).select("sketch")
+            crowded = written(crowded, "crowded")
+            if not crowded.isEmpty():
+                inside = members.join(crowded, "sketch", "left_semi").select(F.col("a").alias("copy_key")).distinct()
+                finer = ranked(_shared(_sketched_again(phrases.join(inside, "copy_key", "left_semi"))))
+                left = waiting.join(crowded, "sketch", "left_semi").select("a").distinct()
+                waiting = waiting.join(crowded, "sketch", "left_anti").unionByName(finer.join(left, "a", "left_semi"))
+                waiting = written(waiting, "waiting")
+                members = written(members.join(crowded, "sketch", "left_anti").unionByName(finer), "members")
+            per_set = CROWD  # settles all but the largest sets at once
+        else:
+            per_set *= 2
     ids = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    if links is None:
-        ids = ids.withColumn("label", F.col("copy_key"))
-    else:
-        ids = ids.join(groups.withColumnRenamed("key", "copy_key"), "copy_key", "left")
-        ids = ids.withColumn("label", F.coalesce("label", "copy_key"))
-    ids = written(ids, "texts")
+    ids = ids.join(groups.withColumnRenamed("key", "copy_key"), "copy_key", "left")
+    ids = written(ids.withColumn("label", F.coalesce("label", "copy_key")), "texts")
     classes = ids.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_rows"))
     named = ids.join(classes, "label").withColumnRenamed("label", "group_key")
     return sketched.select("doc_id", "copy_key").join(named.drop("doc_id", "copies"), "copy_key").select(*COLUMNS)
