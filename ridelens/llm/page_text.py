@@ -46,6 +46,8 @@ ENDED_BY = {
     "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
     "body": ({"head"}, set()),
 }
+#: Tables nested deeper than this are shown as plain blocks.
+ALIGNED_DEPTH = 20
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -139,16 +141,16 @@ class _Page:
         self.newlines, self.space = max(self.newlines, lines), False
 
 
-def _rows(table: _Node) -> Iterator[list[str]]:
+def _rows(table: _Node, nesting: int) -> Iterator[list[str]]:
     for node in table.children:
         if isinstance(node, _Node) and not node.hidden:
             if node.tag == "tr":
                 cells = [c for c in node.children if isinstance(c, _Node) and c.tag in ("td", "th") and not c.hidden]
-                yield [_SPACE.sub(" ", _rendered(c)) for c in cells]
+                yield [_SPACE.sub(" ", _rendered(c, nesting)) for c in cells]
             elif node.tag in ("thead", "tbody", "tfoot"):
-                yield from _rows(node)
+                yield from _rows(node, nesting)
             else:
-                yield [_rendered(node)]
+                yield [_rendered(node, nesting)]
         elif isinstance(node, str) and node.strip():
             yield [_SPACE.sub(" ", node).strip()]
 
@@ -162,7 +164,7 @@ def _aligned(rows: list[list[str]]) -> str:
     return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in rows if any(row))
 
 
-def _rendered(root: _Node) -> str:
+def _rendered(root: _Node, nesting: int = 0) -> str:
     page = _Page()
     #: Nodes still to be shown, and what is to be done once they are; no recursion, as pages nest deeply.
     todo: list = [(child, False, None) for child in reversed(root.children)]
@@ -176,9 +178,9 @@ def _rendered(root: _Node) -> str:
             continue
         elif node.tag == "br":
             page.end_line(page.newlines + 1)
-        elif node.tag == "table":
+        elif node.tag == "table" and nesting < ALIGNED_DEPTH:
             page.end_line(2)
-            page.write(_aligned(list(_rows(node))), verbatim=True)
+            page.write(_aligned(list(_rows(node, nesting + 1))), verbatim=True)
             page.end_line(2)
         else:
             lines = 0 if node.tag not in BLOCKS else 2 if node.tag in SPACED and bullets is None else 1

@@ -25,6 +25,7 @@ def test_broken_and_deep_pages_take_no_long():
     start = time.process_time()
     deep = "<div>" * 50_000 + "a" + "<p>" * 50_000
     assert page_to_text(deep) == "a"
+    assert page_to_text("<table><tr><td>x" * 5_000).split() == ["x"] * 5_000
     for text in ("<a " * 50_000, "<!--" * 50_000, '<a b="' * 30_000, "<" * 100_000, "<script>" * 20_000):
         page_to_text(text)
     assert time.process_time() - start < 20
