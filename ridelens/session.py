@@ -14,6 +14,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -83,6 +84,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/ridelens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_missing_table(error: AnalysisException) -> bool:
+    """Whether reading failed because the folder does not exist or holds no files yet."""
+    return (error.getCondition() or "") in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 # --- output runs: each run writes a fresh folder and then commits it ---------------------------------
 
 

@@ -30,6 +30,7 @@ from ridelens.operators import cleaning
 from ridelens.operators import corrections as corr_ops
 from ridelens.operators import ingest as ingest_ops
 from ridelens.operators import stations as station_ops
+from ridelens.session import is_missing_table
 from ridelens.sources.tables import RAW_RIDES_SCHEMA, RIDE_CORRECTIONS_SCHEMA, STATION_UPDATES_SCHEMA
 
 BATCH_COL = "batch_id"
@@ -91,7 +92,9 @@ def _start(writer, checkpoint: str, available_now: bool, spark: SparkSession | N
 def _batch_tables(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_table(error):
+            raise
         return None
 
 
