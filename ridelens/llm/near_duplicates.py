@@ -231,9 +231,10 @@ def near_duplicate_groups(
     shares sketches with the most texts, since edited copies meet at their
     original. Texts that stay apart from it become centres in turn, until every
     text is in the group of a centre of its set or was one itself; two groups
-    that are linked only through texts settled in this way can stay apart. Sets in which many texts stay apart, as they share long
-    passages, are first split by stricter sketches. Two texts at the threshold share eight of the
-    sketches on average, and none with a probability below 0.0001.
+    that are linked only through texts settled in this way can stay apart. Sets
+    in which many texts stay apart, as they share long passages, are first split
+    by stricter sketches. Two texts at the threshold share eight of the sketches
+    on average, and none with a probability below 0.0001.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(
