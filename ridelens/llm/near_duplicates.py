@@ -6,6 +6,10 @@ often it has occurred before, so that repeats stay apart. One sketch takes the
 two texts share it when they have the same picks in the same order, which makes
 it sensitive to edits and moved passages. Documents that share a sketch are
 candidates, and an alignment of their phrases within a band decides.
+
+Texts of which very many share a sketch are candidates when they share one of their rarest phrases instead. That loses no pair: of two sets
+sorted in the same way, with at least 80% in common, the first 20% and one more
+always meet.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.tables import by_small_batches, written
@@ -27,8 +31,10 @@ SHINGLE_WORDS = 5
 
 COLUMNS = ("doc_id", "class_id", "class_rows", "copy_key", "group_key")
 
-#: Sets with more texts left than this are split by stricter sketches: (sketches, picks) of these.
-CROWD, STRICTER = 32, (320, 16)
+#: In sets with more texts left than this, texts are compared by their rarest phrases.
+CROWD = 32
+#: Texts in which phrases are counted to tell rare from common ones, and common phrases kept. Only speed depends on these.
+COUNTED_TEXTS, COMMON_PHRASES = 20_000, 500_000
 
 _SCATTER = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -142,17 +148,70 @@ def _sketched(rows: DataFrame, sketches: int, picks: int) -> DataFrame:
     return by_small_batches(rows).mapInArrow(sketch, "doc_id long, copy_key binary, size int, sketches array<long>")
 
 
-def _sketched_again(phrases: DataFrame) -> DataFrame:
-    """Stricter sketches of texts whose phrases are known."""
-    sketches, picks = STRICTER
+def _common_phrases(phrases: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases that many texts hold, sorted, and how many of the counted texts hold each."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = (mix(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64)) for x in batch.column(1))
-            arrays = _sketch_arrays(texts, _seeds(sketches), picks)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["copy_key", "size", "sketches"])
-
-    return by_small_batches(phrases).mapInArrow(sketch, "copy_key binary, size int, sketches array<long>")
+            held = [np.frombuffer(x.as_py(), np.int32) for x in batch.column(0)]
+            found, texts = np.unique(np.concatenate([np.zeros(0, np.int32), *held]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(texts)], ["phrase", "texts"])
+
+    parts = phrases.count() // COUNTED_TEXTS + 1
+    some = phrases.where(F.pmod(F.xxhash64("copy_key"), F.lit(parts)) == 0).select("phrases")
+    counts = by_small_batches(some).mapInArrow(count, "phrase int, texts long").groupBy("phrase").agg(F.sum("texts").alias("texts"))
+    common = counts.where("texts > 4").orderBy(F.desc("texts"), "phrase").limit(COMMON_PHRASES).toArrow()
+    found, texts = (common.column(k).to_numpy() for k in range(2))
+    order = np.argsort(found)
+    return found[order], texts[order]
+
+
+def _rarest(phrases: np.ndarray, common: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """So many of a text's phrases, rarest first, that each near duplicate has one of them among its own."""
+    held = np.zeros(len(phrases), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, phrases), len(common) - 1)
+        held = np.where(common[at] == phrases, texts[at], 0)
+    needed = int(np.ceil(SIMILARITY * len(phrases) - 1e-6))
+    return phrases[np.lexsort((phrases, held))[: len(phrases) - needed + 1]]
+
+
+def _with_rarest_phrases(phrases: DataFrame) -> DataFrame:
+    """One row per text and each of its rarest phrases, with the phrase's place among them."""
+    shared = phrases.sparkSession.sparkContext.broadcast(_common_phrases(phrases))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [np.frombuffer(x.as_py(), np.int32) for x in batch.column(1)]
+            rarest = [np.zeros(0, np.int32), *(_rarest(t, *shared.value) for t in texts)]
+            ends = pa.array(np.cumsum([len(x) for x in rarest]).astype(np.int32))
+            sizes = pa.array([len(t) for t in texts], pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rarest)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, lists], ["a", "size", "rarest"])
+
+    picked = by_small_batches(phrases).mapInArrow(pick, "a binary, size int, rarest array<int>")
+    return picked.select("a", "size", F.posexplode("rarest").alias("place", "phrase"))
+
+
+def _pairs_across_groups(phrases: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of texts in different groups that can be near duplicates by their rarest phrases."""
+    label = F.coalesce("label", "a").alias("label")
+    picked = _with_rarest_phrases(phrases).join(groups.withColumnRenamed("key", "a"), "a", "left")
+    picked = written(picked.select("a", "size", "place", "phrase", label), "rarest")
+    per_group = picked.groupBy("phrase", "label").agg(F.count("*").alias("texts"))
+    sets = per_group.groupBy("phrase").agg(
+        F.sum("texts").alias("texts"), F.count("*").alias("groups"), F.max(F.struct("texts", "label")).alias("largest")
+    )
+    # Large sets are dealt out in blocks; texts of a set's largest group are not compared with each other.
+    sets = sets.where("groups > 1").selectExpr("phrase", "largest.label as largest", "int(texts div 256) + 1 as blocks")
+    mixed = written(picked.join(sets, "phrase"), "mixed")
+    left = mixed.where("label <> largest").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).alias("x")
+    right = mixed.withColumn("block", F.expr("int(pmod(xxhash64(a), blocks))")).alias("y")
+    # What two texts can have in common from the first phrase on that both hold.
+    enough = f"least(x.size - x.place, y.size - y.place) >= {SIMILARITY / (1 + SIMILARITY)} * (x.size + y.size) - 1e-6"
+    once = "x.label <> y.label and (y.label = y.largest or x.a < y.a)"
+    pairs = left.join(right, F.expr(f"x.phrase = y.phrase and x.block = y.block and {once} and {enough}"))
+    return pairs.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
 
 
 def _shared(texts: DataFrame) -> DataFrame:
@@ -229,12 +288,11 @@ def near_duplicate_groups(
 
     In each set of texts that share a sketch, all are compared with the one that
     shares sketches with the most texts, since edited copies meet at their
-    original. Texts that stay apart from it become centres in turn, until every
-    text is in the group of a centre of its set or was one itself; two groups
-    that are linked only through texts settled in this way can stay apart. Sets
-    in which many texts stay apart, as they share long passages, are first split
-    by stricter sketches. Two texts at the threshold share eight of the sketches
-    on average, and none with a probability below 0.0001.
+    original. Texts that stay apart from it are then compared with all of the
+    set. Where these are many, as they share long passages,
+    all texts in different groups that share one of their rarest phrases are
+    compared, which misses no pair. Two texts at the threshold share eight
+    of the sketches on average, and none with a probability below 0.0001.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(
@@ -245,8 +303,9 @@ def near_duplicate_groups(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")
     )
     shared = _shared(texts)
-    candidates = shared.groupBy("doc_id", "copy_key").agg(F.sum("texts").alias("rank"))
-    candidates = written(candidates.withColumnRenamed("doc_id", "first_id"), "candidates")
+    candidates = shared.groupBy("doc_id", "copy_key")
+    candidates = candidates.agg(F.sum("texts").alias("rank")).withColumnRenamed("doc_id", "first_id")
+    candidates = written(candidates, "candidates")
     one_row_each = rows.join(
         candidates.select("copy_key", "first_id"),
         (rows.copy_key == candidates.copy_key) & rows.doc_id.eqNullSafe(candidates.first_id),
@@ -255,51 +314,42 @@ def near_duplicate_groups(
     phrases = written(_phrase_table(one_row_each).dropDuplicates(["copy_key"]), "phrases")
 
     ranks = candidates.select(F.col("copy_key").alias("a"), "rank")
-
-    def ranked(shared: DataFrame) -> DataFrame:
-        return written(shared.select("sketch", F.col("copy_key").alias("a"), "size").join(ranks, "a"), "members")
-
-    waiting = members = ranked(shared)
+    members = written(shared.select("sketch", F.col("copy_key").alias("a"), "size").join(ranks, "a"), "members")
     # One comparison settles most copies: that with the foremost centre of all their sets.
     centres = members.groupBy("sketch").agg(F.max(F.struct("rank", "a")).alias("centre"))
     foremost = members.join(centres, "sketch").groupBy("a").agg(F.max("centre").alias("centre"))
     links = _verified(foremost.select("a", F.col("centre.a").alias("b")).where("a <> b"), phrases)
     groups = _components(links)
-    per_set = 1
-    foremost_first = Window.partitionBy("sketch").orderBy(F.desc("rank"), F.desc("a"))
-    while not waiting.isEmpty():
-        labelled = waiting.join(groups.withColumnRenamed("key", "a"), "a", "left")
-        placed = labelled.withColumn("place", F.row_number().over(foremost_first)).where(F.col("place") <= per_set)
-        centres = written(placed.select("sketch", F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b")), "centres")
-        others = members.join(groups.withColumnRenamed("key", "a"), "a", "left")
+
+    def compared(centres: DataFrame) -> None:
+        """Link the texts of each set with those of its centres that are near duplicates."""
+        nonlocal links, groups
+        labels = groups.withColumnRenamed("key", "a")
+        centres = centres.join(labels, "a", "left").selectExpr("sketch", "a as b", "size as size_b", "label as label_b")
+        centres = written(centres, "centres")
+        others = members.join(labels, "a", "left")
         apart = (others.a != centres.b) & ~F.coalesce(others.label == centres.label_b, F.lit(False))
         alike = F.least("size", "size_b") >= SIMILARITY * F.greatest("size", "size_b")
         pairs = others.join(centres, (others.sketch == centres.sketch) & apart & alike).select("a", "b")
-        found = _verified(pairs.distinct(), phrases)
+        linked(_verified(pairs.distinct(), phrases))
+
+    def linked(found: DataFrame) -> None:
+        nonlocal links, groups
         if not found.isEmpty():
             links = links.union(found)
             groups = _components(links)
-        # Texts in the group of a centre of their set are settled there, and so are the centres themselves.
-        settled = centres.join(groups.withColumnRenamed("key", "b"), "b").select("sketch", "label").distinct()
-        waiting = (
-            waiting.join(groups.withColumnRenamed("key", "a"), "a", "left")
-            .join(settled, ["sketch", "label"], "left_anti")
-            .join(centres.select("sketch", F.col("b").alias("a")), ["sketch", "a"], "left_anti")
-        )
-        waiting = written(waiting.select(*members.columns), "waiting")
-        if per_set == 1:
-            crowded = waiting.groupBy("sketch").count().where(F.col("count") > CROWD).select("sketch")
-            crowded = written(crowded, "crowded")
-            if not crowded.isEmpty():
-                inside = members.join(crowded, "sketch", "left_semi").select(F.col("a").alias("copy_key")).distinct()
-                finer = ranked(_shared(_sketched_again(phrases.join(inside, "copy_key", "left_semi"))))
-                left = waiting.join(crowded, "sketch", "left_semi").select("a").distinct()
-                waiting = waiting.join(crowded, "sketch", "left_anti").unionByName(finer.join(left, "a", "left_semi"))
-                waiting = written(waiting, "waiting")
-                members = written(members.join(crowded, "sketch", "left_anti").unionByName(finer), "members")
-            per_set = CROWD  # settles all but the largest sets at once
-        else:
-            per_set *= 2
+
+    firsts = centres.select("sketch", "centre.a")
+    compared(members.join(firsts, ["sketch", "a"], "left_semi"))
+    labels = groups.withColumnRenamed("key", "a")
+    settled = firsts.join(labels, "a").select("sketch", "label")
+    waiting = members.join(labels, "a", "left").join(settled, ["sketch", "label"], "left_anti")
+    waiting = written(waiting.join(firsts, ["sketch", "a"], "left_anti").select(*members.columns), "waiting")
+    crowded = written(waiting.groupBy("sketch").count().where(F.col("count") > CROWD).select("sketch"), "crowded")
+    compared(waiting.join(crowded, "sketch", "left_anti"))
+    close = members.join(crowded, "sketch", "left_semi").select(F.col("a").alias("copy_key"))
+    close = written(phrases.join(close.distinct(), "copy_key", "left_semi"), "close")
+    linked(_verified(_pairs_across_groups(close, groups), close))
     ids = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     ids = ids.join(groups.withColumnRenamed("key", "copy_key"), "copy_key", "left")
     ids = written(ids.withColumn("label", F.coalesce("label", "copy_key")), "texts")

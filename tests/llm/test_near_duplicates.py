@@ -63,6 +63,29 @@ def test_groups_equal_comparing_all_pairs(spark):
     )
 
 
+def _assert_groups_equal_brute_force(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first = {}
+    for i, g in enumerate(_brute_force(texts)):
+        first.setdefault(g, []).append(i)
+    expected = {i: members[0] for members in first.values() for i in members}
+    assert {r.doc_id: r.class_id for r in near_duplicate_groups(docs.repartition(5)).collect()} == expected
+    return len(first)
+
+
+def test_families_of_one_template_that_only_two_texts_link(spark):
+    rng = random.Random(5)
+    text = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    texts = []
+    for _ in range(3):
+        template = text(442)
+        for _ in range(2):  # 76% alike across families, 79% for the last text, and 82% between the last texts of both
+            own = text(69)
+            texts += [template + own + text(1) for _ in range(130)]
+            texts.append(template + own[:14] + text(34))
+    assert _assert_groups_equal_brute_force(spark, [" ".join(t) for t in texts]) == 3
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c", 1), (1, "a b c", 2), (None, "q r", 3), (None, "q r", 4), (2, "a b c", 5), (1, "other text", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, copy_key int")
