@@ -7,7 +7,8 @@ two texts share it when they have the same picks in the same order, which makes
 it sensitive to edits and moved passages. Documents that share a sketch are
 candidates, and an alignment of their phrases within a band decides.
 
-Texts of which very many share a sketch are candidates when they share one of their rarest phrases instead. That loses no pair: of two sets
+Short texts, and texts of which very many share a sketch, are candidates when
+they share one of their rarest phrases instead. That loses no pair: of two sets
 sorted in the same way, with at least 80% in common, the first 20% and one more
 always meet.
 """
@@ -33,6 +34,8 @@ COLUMNS = ("doc_id", "class_id", "class_rows", "copy_key", "group_key")
 
 #: In sets with more texts left than this, texts are compared by their rarest phrases.
 CROWD = 32
+#: So are texts with at most so many phrases, as too few sketches of such texts agree.
+SHORT = 72
 #: Texts in which phrases are counted to tell rare from common ones, and common phrases kept. Only speed depends on these.
 COUNTED_TEXTS, COMMON_PHRASES = 20_000, 500_000
 
@@ -289,9 +292,9 @@ def near_duplicate_groups(
     In each set of texts that share a sketch, all are compared with the one that
     shares sketches with the most texts, since edited copies meet at their
     original. Texts that stay apart from it are then compared with all of the
-    set. Where these are many, as they share long passages,
+    set. Where these are many, as they share long passages, and for short texts,
     all texts in different groups that share one of their rarest phrases are
-    compared, which misses no pair. Two texts at the threshold share eight
+    compared, which misses no pair. Two longer texts at the threshold share eight
     of the sketches on average, and none with a probability below 0.0001.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -303,7 +306,9 @@ def near_duplicate_groups(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")
     )
     shared = _shared(texts)
-    candidates = shared.groupBy("doc_id", "copy_key")
+    # A near duplicate of a short text can be longer by a quarter.
+    short = texts.where(F.col("size").between(1, int(SHORT / SIMILARITY))).select("doc_id", "copy_key", F.lit(0).alias("texts"))
+    candidates = shared.select("doc_id", "copy_key", "texts").union(short).groupBy("doc_id", "copy_key")
     candidates = candidates.agg(F.sum("texts").alias("rank")).withColumnRenamed("doc_id", "first_id")
     candidates = written(candidates, "candidates")
     one_row_each = rows.join(
@@ -347,7 +352,7 @@ def near_duplicate_groups(
     waiting = written(waiting.join(firsts, ["sketch", "a"], "left_anti").select(*members.columns), "waiting")
     crowded = written(waiting.groupBy("sketch").count().where(F.col("count") > CROWD).select("sketch"), "crowded")
     compared(waiting.join(crowded, "sketch", "left_anti"))
-    close = members.join(crowded, "sketch", "left_semi").select(F.col("a").alias("copy_key"))
+    close = members.join(crowded, "sketch", "left_semi").select(F.col("a").alias("copy_key")).union(short.select("copy_key"))
     close = written(phrases.join(close.distinct(), "copy_key", "left_semi"), "close")
     linked(_verified(_pairs_across_groups(close, groups), close))
     ids = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))

@@ -86,6 +86,20 @@ def test_families_of_one_template_that_only_two_texts_link(spark):
     assert _assert_groups_equal_brute_force(spark, [" ".join(t) for t in texts]) == 3
 
 
+def test_short_texts(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    line = [word() for _ in range(12)]
+    texts = []
+    for n in [*range(5, 100)] * 2:
+        base = [word() for _ in range(n)]
+        if n % 3 == 0:  # a line that many short texts share
+            base = line + base
+        more = (len(base) - 4) // 4  # as many words more as a near duplicate can have
+        texts += [base, base + [word() for _ in range(more)]]
+    assert _assert_groups_equal_brute_force(spark, [" ".join(t) for t in texts]) < len(texts)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c", 1), (1, "a b c", 2), (None, "q r", 3), (None, "q r", 4), (2, "a b c", 5), (1, "other text", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, copy_key int")
