@@ -12,6 +12,8 @@ PAGES = {
     "<head><title>no</title></head><pre>a\n  b</pre> &amp; &lt;b&gt;<script>'</p>'</script>": "a\n  b\n\n& <b>",
     "</p></b>a<!-- no --><a href='x>y'>b</a": "ab",
     "<textarea><b></textarea>": "<b>",
+    """<a href="x"">text</a> <i title="y">more</i>""": "text more",
+    """<p title=don't>a<p>it's <a href=x?y="z>b</a> <a title = 'c>d'>e</a>""": "a\n\nit's b e",
     "": "",
 }
 
