@@ -46,8 +46,9 @@ ENDED_BY = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "thead": ({"caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
-    "body": ({"head"}, set()),
 }
+#: Any other element, and any text, ends an open head.
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Tables nested deeper than this are shown as plain blocks.
 ALIGNED_DEPTH = 20
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)")
@@ -55,10 +56,11 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class _Node:
-    __slots__ = ("children", "hidden", "start", "tag")
+    __slots__ = ("children", "hidden", "holds_cells", "start", "tag")
 
     def __init__(self, tag: str, hidden: bool = False, start: int = 1):
         self.tag, self.hidden, self.start = tag, hidden, start
+        self.holds_cells = False  # whether it stands between a row and its cells
         self.children: list[_Node | str] = []
 
 
@@ -89,9 +91,14 @@ def build_tree(html: str) -> _Node:
                 if len(tags) == 1:
                     return
 
+    def add_text(text: str) -> None:
+        if open_nodes[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            close({"head"}, set())
+        open_nodes[-1].children.append(unescape(text))
+
     while token := _TOKEN.search(html, at):
         if token.start() > at:
-            open_nodes[-1].children.append(unescape(html[at : token.start()]))
+            add_text(html[at : token.start()])
         at = token.end()
         if not token[2]:
             continue
@@ -100,10 +107,17 @@ def build_tree(html: str) -> _Node:
             if tag not in EMPTY:
                 close({tag}, {"table"} if tag not in ("table", "body", "html", "div") else set())
             continue
+        if tag not in IN_HEAD:
+            close({"head"}, {"template"})
         if tag in ENDED_BY:
             close(*ENDED_BY[tag])
         if tag in BLOCKS:
             close({"p"}, {"table", "td", "th", "li", "button", "object"})
+        if tag in ("td", "th"):
+            for outer in reversed(open_nodes):
+                if outer.tag in ("tr", "table") or outer.holds_cells:
+                    break
+                outer.holds_cells = True
         node = _opened(tag, token[3])
         open_nodes[-1].children.append(node)
         if tag in RAW:
@@ -115,7 +129,7 @@ def build_tree(html: str) -> _Node:
             open_nodes.append(node)
             depth[tag] += 1
     if at < len(html):
-        open_nodes[-1].children.append(unescape(html[at:]))
+        add_text(html[at:])
     return root
 
 
@@ -143,11 +157,31 @@ class _Page:
         self.newlines, self.space = max(self.newlines, lines), False
 
 
+def _cells(row: _Node) -> tuple[list[_Node], _Node]:
+    """The cells of a row, also those within other elements, and all that stands outside of them."""
+    cells, others = [], _Node("div")
+    todo = row.children[::-1]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, str):
+            others.children.append(node)
+        elif node.hidden:
+            continue
+        elif node.tag in ("td", "th"):
+            cells.append(node)
+        elif node.holds_cells:
+            todo += reversed(node.children)
+        else:
+            others.children.append(node)
+    return cells, others
+
+
 def _rows(table: _Node, nesting: int) -> Iterator[list[str]]:
     for node in table.children:
         if isinstance(node, _Node) and not node.hidden:
             if node.tag == "tr":
-                cells = [c for c in node.children if isinstance(c, _Node) and c.tag in ("td", "th") and not c.hidden]
+                cells, others = _cells(node)
+                yield [_rendered(others, nesting)]  # browsers show it before the cells
                 yield [_SPACE.sub(" ", _rendered(c, nesting)) for c in cells]
             elif node.tag in ("thead", "tbody", "tfoot"):
                 yield from _rows(node, nesting)

@@ -14,6 +14,9 @@ PAGES = {
     "<textarea><b></textarea>": "<b>",
     """<a href="x"">text</a> <i title="y">more</i>""": "text more",
     """<p title=don't>a<p>it's <a href=x?y="z>b</a> <a title = 'c>d'>e</a>""": "a\n\nit's b e",
+    "<table><tr><form><td>a<td>b</form><tr>c <b>d</b><td>e<td>f</table>": "a  b\nc d\ne  f",
+    "<html><head><title>no</title><meta name=x>\n<p>a": "a",
+    "<head><template><p>no</p></template><link rel=x>a<p>b": "a\n\nb",
     "": "",
 }
 
