@@ -28,7 +28,17 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Their content is not markup.
 RAW = frozenset("script style textarea title noscript iframe noembed noframes xmp".split())
 #: Never shown.
-UNSEEN = frozenset("head script style title noscript iframe noembed noframes template datalist object audio video canvas svg math select".split())
+UNSEEN = frozenset("head script style title noscript iframe noembed noframes template datalist object audio video canvas".split())
+#: Never shown within these.
+UNSEEN_IN = {
+    "svg": frozenset("desc defs metadata symbol clippath mask marker pattern".split()),
+    "math": frozenset("annotation annotation-xml".split()),
+}
+#: Tags that end a drawing or formula left open, unless one of the second set lies between.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+HTML_WITHIN = {"foreignobject", "desc", "annotation-xml", "mi", "mo", "mn", "ms", "mtext"}
 #: Set apart by an empty line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 BLOCKS = SPACED | frozenset(
@@ -40,6 +50,10 @@ ENDED_BY = {
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
+    "select": ({"select"}, set()),
+    "input": ({"select"}, set()),
+    "textarea": ({"select"}, set()),
     "td": ({"td", "th"}, {"table"}),
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
@@ -56,11 +70,12 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class _Node:
-    __slots__ = ("children", "hidden", "holds_cells", "start", "tag")
+    __slots__ = ("children", "hidden", "holds_cells", "marks", "start", "tag")
 
     def __init__(self, tag: str, hidden: bool = False, start: int = 1):
         self.tag, self.hidden, self.start = tag, hidden, start
         self.holds_cells = False  # whether it stands between a row and its cells
+        self.marks: frozenset[str] = frozenset()  # what is said of a list of options or an option
         self.children: list[_Node | str] = []
 
 
@@ -70,7 +85,11 @@ def _opened(tag: str, attributes: str) -> _Node:
     given = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(attributes)}
     hidden = tag in UNSEEN or "hidden" in given or bool(_HIDING.search(given.get("style", "").lower()))
     start = given.get("start", "")
-    return _Node(tag, hidden, int(start) if re.fullmatch("-?[0-9]{1,9}", start) else 1)
+    node = _Node(tag, hidden, int(start) if re.fullmatch("-?[0-9]{1,9}", start) else 1)
+    if tag in ("select", "option"):
+        several = {"multiple"} if re.fullmatch("0*([2-9]|[1-9][0-9]+)", given.get("size", "")) else set()
+        node.marks = frozenset(several | ({"multiple", "selected", "disabled"} & given.keys()))
+    return node
 
 
 def build_tree(html: str) -> _Node:
@@ -94,7 +113,8 @@ def build_tree(html: str) -> _Node:
     def add_text(text: str) -> None:
         if open_nodes[-1].tag == "head" and text.strip(" \t\n\r\f"):
             close({"head"}, set())
-        open_nodes[-1].children.append(unescape(text))
+        if not depth["svg"] or depth["text"] or depth["foreignobject"]:  # drawings show no other text
+            open_nodes[-1].children.append(unescape(text))
 
     while token := _TOKEN.search(html, at):
         if token.start() > at:
@@ -109,6 +129,8 @@ def build_tree(html: str) -> _Node:
             continue
         if tag not in IN_HEAD:
             close({"head"}, {"template"})
+        if tag in ENDS_DRAWING:
+            close({"svg", "math"}, HTML_WITHIN)
         if tag in ENDED_BY:
             close(*ENDED_BY[tag])
         if tag in BLOCKS:
@@ -119,7 +141,10 @@ def build_tree(html: str) -> _Node:
                     break
                 outer.holds_cells = True
         node = _opened(tag, token[3])
+        node.hidden |= any(depth[outer] and tag in unseen for outer, unseen in UNSEEN_IN.items())
         open_nodes[-1].children.append(node)
+        if token[3].endswith("/") and (depth["svg"] or depth["math"]) and not depth["foreignobject"]:
+            continue  # only there a slash ends an element
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*(?:>|\\Z)", re.I).search(html, at)
             if not node.hidden:
@@ -200,6 +225,22 @@ def _aligned(rows: list[list[str]]) -> str:
     return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in rows if any(row))
 
 
+def _shown_options(select: _Node) -> list:
+    """The chosen option of a drop-down list, or all options of an open list, each on its line."""
+    options, todo = [], select.children[::-1]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, _Node) and not node.hidden:
+            if node.tag == "option":
+                options.append(node)
+            else:
+                todo += reversed(node.children)
+    if "multiple" in select.marks:
+        return [x for option in options for x in (1, option, 1)]
+    chosen = [o for o in options if "selected" in o.marks][-1:]
+    return chosen or [o for o in options if "disabled" not in o.marks][:1]
+
+
 def _rendered(root: _Node, nesting: int = 0) -> str:
     page = _Page()
     #: Nodes still to be shown, and what is to be done once they are; no recursion, as pages nest deeply.
@@ -214,12 +255,14 @@ def _rendered(root: _Node, nesting: int = 0) -> str:
             continue
         elif node.tag == "br":
             page.end_line(page.newlines + 1)
+        elif node.tag == "select":
+            todo += [(x, False, None) for x in reversed(_shown_options(node))]
         elif node.tag == "table" and nesting < ALIGNED_DEPTH:
             page.end_line(2)
             page.write(_aligned(list(_rows(node, nesting + 1))), verbatim=True)
             page.end_line(2)
         else:
-            lines = 0 if node.tag not in BLOCKS else 2 if node.tag in SPACED and bullets is None else 1
+            lines = int(node.tag == "text") if node.tag not in BLOCKS else 2 if node.tag in SPACED and bullets is None else 1
             if lines:
                 page.end_line(lines)
                 todo.append((lines, False, None))

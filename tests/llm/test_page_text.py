@@ -17,6 +17,11 @@ PAGES = {
     "<table><tr><form><td>a<td>b</form><tr>c <b>d</b><td>e<td>f</table>": "a  b\nc d\ne  f",
     "<html><head><title>no</title><meta name=x>\n<p>a": "a",
     "<head><template><p>no</p></template><link rel=x>a<p>b": "a\n\nb",
+    "a <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> b": "a x=2 b",
+    "<p>a<svg><title/><desc>no</desc><defs><text>no</text></defs>no<g><path d='x'/><text>b</text><text>c</text></g></svg>d": "a\nb\nc\nd",
+    "<svg><defs><p>a": "a",
+    "a <select><option>no<option selected>b<option>no</select> c <select><option>d<option>no</select>": "a b c d",
+    "<select multiple><option>a<option>b</select>c": "a\nb\nc",
     "": "",
 }
 
