@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.chats import dialogue_messages, format_replies, learnt_text, parse_turns
+from ridelens.llm.collocations import find_collocations
 from ridelens.llm.decontamination import find_benchmark_text
 from ridelens.llm.language_model import score_text
 from ridelens.llm.mixture import mix_sources
@@ -121,3 +122,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold() == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of two and three words that are most typical of each language."""
+    return find_collocations(_table(spark, sf_dir, "documents"))
