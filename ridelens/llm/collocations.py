@@ -5,7 +5,9 @@ phrase. The trees are partitioned vertically: a first pass counts the words,
 which says how many suffixes start with each. Words are then put into groups
 that hold about as many suffixes as fit into a task's memory; a word with too
 many for that is split by its second word. Every group builds its subtrees on
-its own, and a phrase's count is the total of the leaves below its node.
+its own, and a phrase's count is the total of the leaves below its node. No
+branch grows past a pair of words that is too rare, as a count of hashed pairs
+has found before.
 """
 
 from __future__ import annotations
@@ -14,69 +16,134 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.llm.bloom import BlockedBloom, build_bloom
 from ridelens.llm.tables import written
+from ridelens.llm.words import hashed_words, phrase_hashes, phrase_starts
 
 #: Phrases don't reach across these.
 BREAKS = re.compile("[.,;:!?\n-\r]")
-#: Suffixes are handed on when a task holds this many different ones.
-HELD_SUFFIXES = 400_000
+WORDS = re.compile("[^ \t.,;:!?\n-\r]+")
+IN_WORD = np.array([b >= 128 or WORDS.match(chr(b)) is not None for b in range(256)])
+#: Words or suffixes are handed on when a task holds this many different ones, and pairs at this number.
+HELD = 400_000
+HELD_PAIRS = 4_000_000
 #: Suffixes that one group of prefixes may hold.
 GROUP_SUFFIXES = 1_000_000
+#: The phrases of a language are ranked in so many shares before they are ranked together.
+RANKING_SHARES = 64
 
 
-def _pieces(text: str) -> Iterator[list[str]]:
-    """The words of each piece between two breaks, A-Z in lower case."""
-    for piece in BREAKS.split(text.encode().lower().decode()):
-        yield [w for w in piece.replace("\t", " ").split(" ") if w]
+def _lower(text: str) -> str:
+    """A-Z in lower case, and no other letters."""
+    return text.encode().lower().decode()
 
 
-def count_suffixes(docs: DataFrame, depth: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """(lang, w0, w1, ..., n): the first ``depth`` words from every position on, fewer at the end of a piece.
+def _hand_on(held: dict[str, Counter], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for lang, found in held.items():
+        if found:
+            columns = [pa.array(column, pa.string()) for column in zip(*found, strict=True)]
+            counts = pa.array(found.values(), pa.int64())
+            yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), *columns, counts], ["lang", *names, "n"])
+    held.clear()
 
-    Equal ones are added up within a task only.
-    """
-    names = [f"w{i}" for i in range(depth)]
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """(lang, w0, f): how often each word occurs in the (text, lang) of a language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter] = {}
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1), strict=True):
-                suffixes = held.setdefault(lang.as_py(), Counter())
-                for words in _pieces(text.as_py() or ""):
-                    ends = [words[i:] + [None] * (depth - 1) for i in range(depth)]
-                    suffixes.update(zip(*ends, strict=False))
-                if sum(map(len, held.values())) >= HELD_SUFFIXES:
-                    yield from hand_on(held)
+                held.setdefault(lang.as_py(), Counter()).update(zip(WORDS.findall(_lower(text.as_py() or ""))))
+                if sum(map(len, held.values())) >= HELD:
+                    yield from _hand_on(held, ["w0"])
+        yield from _hand_on(held, ["w0"])
+
+    return texts.mapInArrow(count, "lang string, w0 string, n long").groupBy("lang", "w0").agg(F.sum("n").alias("f"))
+
+
+def common_pairs(texts: DataFrame, min_count: int) -> BlockedBloom:
+    """A filter of word pairs that lets all pass that are found ``min_count`` times, and few others.
+
+    Pairs are counted by their hash, over all languages and across breaks, which never counts too few.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for _, words, counts in hashed_words(batch.column(0), IN_WORD, lower=True):
+                held.append(phrase_hashes(words, 2)[phrase_starts(counts, 2)[0]])
+                if sum(map(len, held)) >= HELD_PAIRS:
+                    yield hand_on(held)
                     held.clear()
-        yield from hand_on(held)
+        yield hand_on(held or [np.zeros(0, np.uint64)])
+
+    def hand_on(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts, pa.int64())], ["pair", "n"])
+
+    pairs = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    common = written(pairs.where(F.col("n") >= min_count).select("pair"), "common-pairs")
+    return build_bloom(common, F.col("pair"), common.count())
 
-    def hand_on(held: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, suffixes in held.items():
-            if suffixes:
-                words = [pa.array(column, pa.string()) for column in zip(*suffixes, strict=True)]
-                counts = pa.array(suffixes.values(), pa.int64())
-                yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), *words, counts], ["lang", *names, "n"])
 
-    lang = F.coalesce(F.col(lang_col), F.lit("und"))
+def count_suffixes(texts: DataFrame, depth: int, common: BlockedBloom) -> DataFrame:
+    """(lang, w0, w1, ..., n): up to ``depth`` words from every position on, as far as all pairs may be common.
+
+    Suffixes end with their piece of text. Those of one word are left out. Equal ones are added up within a task only.
+    """
+    names = [f"w{i}" for i in range(depth)]
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, Counter] = {}
+        for batch in batches:
+            langs = batch.column(1).to_pylist()
+            for rows, hashes, _ in hashed_words(batch.column(0), IN_WORD, lower=True):
+                joins = iter([*shared.value.may_hold(phrase_hashes(hashes, 2)).tolist(), False])
+                for text, lang in zip(batch.column(0)[rows], langs[rows], strict=True):
+                    suffixes = held.setdefault(lang, Counter())
+                    for piece in BREAKS.split(_lower(text.as_py() or "")):
+                        suffixes.update(cut_suffixes([(w, next(joins)) for w in WORDS.findall(piece)]))
+                    if sum(map(len, held.values())) >= HELD:
+                        yield from _hand_on(held, names)
+        yield from _hand_on(held, names)
+
+    def cut_suffixes(piece: list[tuple[str, bool]]) -> Iterator[tuple[str | None, ...]]:
+        for i, (word, joined) in enumerate(piece[:-1]):
+            if joined:
+                suffix = [word]
+                for following, joined in piece[i + 1 : i + depth]:
+                    suffix.append(following)
+                    if not joined:
+                        break
+                yield (*suffix, *[None] * (depth - len(suffix)))
+
     schema = ", ".join(["lang string", *[f"{name} string" for name in names], "n long"])
-    return docs.select(F.col(text_col), lang).mapInArrow(count, schema)
+    return texts.mapInArrow(count, schema)
 
 
 def count_phrases(
-    docs: DataFrame, max_words: int = 3, min_count: int = 10, group_suffixes: int = GROUP_SUFFIXES, **columns: str
+    docs: DataFrame,
+    max_words: int = 3,
+    min_count: int = 10,
+    group_suffixes: int = GROUP_SUFFIXES,
+    text_col: str = "text",
+    lang_col: str = "lang",
 ) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, words, f) of every phrase found at least ``min_count`` times, and (lang, n): all words of a language.
 
     Words, phrases of ``max_words`` and all between are counted over whole
     texts, overlaps included. The words of a phrase are joined by spaces.
     """
-    totals = count_suffixes(docs, 1, **columns).groupBy("lang", "w0").agg(F.sum("n").alias("f"))
-    totals = written(totals, "word-counts")
+    texts = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"))
+    totals = written(count_words(texts), "word-counts")
     sizes = written(totals.groupBy("lang").agg(F.sum("f").alias("n")), "language-sizes")
     n_groups = 1 + (sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) // group_suffixes
     large = written(totals.where(F.col("f") > group_suffixes // 4).select("lang", "w0", F.lit(True).alias("large")), "large-words")
@@ -96,7 +163,7 @@ def count_phrases(
     split_by = F.when(F.col("large"), F.col("w1"))
     group = F.pmod(F.xxhash64("lang", "w0", split_by), F.lit(n_groups))
     leaves = (
-        count_suffixes(docs, max_words, **columns)
+        count_suffixes(texts, max_words, common_pairs(texts, min_count))
         .join(large, ["lang", "w0"], "left")
         .select(group.alias("subtrees"), "lang", *names, "n")
         .repartition("subtrees")
@@ -147,8 +214,10 @@ def find_collocations(
     kept = scored.join(covers, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    ranked = kept.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_SHARES)))
+    for keys in (["lang", "share"], ["lang"]):  # few rows of a large language are left for its last ranking
+        order = Window.partitionBy(*keys).orderBy(F.desc("best.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score"
     )
