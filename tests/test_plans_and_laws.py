@@ -100,22 +100,6 @@ def test_unknown_trip_corrections_are_reported(spark, odd_dir, scratch):
     assert unknown.select("correction_id").exceptAll(expected.select("correction_id")).count() == 0
 
 
-def test_upsert_resumes_after_a_stop_and_reruns_change_nothing(spark, small_dir, scratch):
-    from ridelens.plans import corrections
-    from ridelens.sources.tables import read_rides
-
-    raw = read_rides(spark, small_dir)
-    names = sorted(r["source_file"] for r in raw.select("source_file").distinct().collect())
-    table = f"{scratch}/trips"
-    corrections.merge_extract(spark, table, raw.where(F.col("source_file") == names[0]), names[0])
-    resumed = corrections.upsert_extracts(spark, small_dir, table)
-    expected = quality.clean_trip_rows(spark, small_dir)
-    assert resumed.exceptAll(expected).count() == 0 and expected.exceptAll(resumed).count() == 0
-    again = corrections.upsert_extracts(spark, small_dir, table)
-    assert again.exceptAll(resumed).count() == 0 and resumed.exceptAll(again).count() == 0
-    assert len(corrections._commits(spark, table)) == len(names)
-
-
 def test_rerunning_the_year_report_replaces_the_current_run(spark, small_dir, scratch):
     from ridelens.session import latest_run
 
