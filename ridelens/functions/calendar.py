@@ -18,6 +18,7 @@ MONTH_LABELS = ("Ene", "Feb", "Mar", "Abr", "May", "Jun", "Jul", "Ago", "Sep", "
 # Column names the enriched trip table uses for the month label and start hour.
 MONTH_COL = "Mes"
 HOUR_COL = "Hora"
+YEAR_COL = "Anio"
 
 # ISO weekday column names, Monday first, for weekday matrices.
 WEEKDAY_NAMES = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")

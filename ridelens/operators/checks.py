@@ -8,8 +8,9 @@ row per key, with an ``ok`` flag. A missing side is reported, never dropped.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,3 +88,35 @@ def reconcile_values(
     joined = exp.join(long, [*keys, "measure"], "left")
     ok = F.coalesce(F.abs(F.col("actual") - F.col("expected")) <= F.lit(float(tol)), F.lit(False))
     return joined.select(*keys, "measure", "actual", "expected", ok.alias("ok"))
+
+
+def level_totals(enriched: DataFrame, keys: Sequence[str], count_col: str = "count") -> DataFrame:
+    """Row counts overall and for each longer run of ``keys``, in one pass; keys beyond the level are null.
+
+    A row whose first keys are known counts at those levels only. The overall
+    count is there even without rows.
+    """
+    counts = enriched.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    empty = counts.sparkSession.range(1).select(*[F.lit(None).cast(enriched.schema[k].dataType).alias(k) for k in keys], F.lit(0).alias(count_col))
+    levels = []
+    for size in range(len(keys) + 1):
+        kept = [F.col(k) if i < size else F.lit(None).cast(enriched.schema[k].dataType) for i, k in enumerate(keys)]
+        named = F.struct(*[c.alias(k) for c, k in zip(kept, keys, strict=True)])
+        known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys[:size]], F.lit(True))
+        levels.append(F.when(known, named))
+    each = counts.union(empty).select(F.explode(F.array_compact(F.array(*levels))).alias("level"), count_col)
+    return each.groupBy("level").agg(F.sum(count_col).alias(count_col)).select("level.*", count_col)
+
+
+def reconcile_totals(totals: DataFrame, expected: DataFrame, keys: Sequence[str], count_col: str = "count") -> DataFrame:
+    """Compare totals with accepted ones by any number of keys, null matching null.
+
+    ``expected`` holds the keys and ``accepted``, an array of totals. One row
+    per combination on either side; one missing on a side is not ok.
+    """
+    named = expected.select(*[F.col(k).alias(f"__{k}") for k in keys], F.col("accepted").cast("array<bigint>").alias("accepted"))
+    actual = totals.select(*keys, F.col(count_col).cast("bigint").alias("actual"))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    ok = F.coalesce(F.array_contains("accepted", F.col("actual")), F.lit(False))
+    merged = [F.coalesce(k, f"__{k}").alias(k) for k in keys]
+    return actual.join(named, same, "full_outer").select(*merged, "actual", "accepted", ok.alias("ok"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.calendar import HOUR_COL, MONTH_COL, MONTH_LABELS
+from ridelens.functions.measures import pct_deviation
 
 
 def count_rows(df: DataFrame) -> DataFrame:
@@ -50,3 +51,29 @@ def hour_month_matrix(
     """One row per start hour (ascending, column ``hora``), one count column per month label."""
     matrix = pivot_count(enriched, hour_col, month_col, labels, row_alias="hora")
     return matrix.select("hora", *labels).orderBy("hora")
+
+
+def monthly_growth(this: DataFrame, past: DataFrame) -> DataFrame:
+    """Trips per month label this year and the year before, and the growth in percent.
+
+    The same is told for shared stations: those that trips left in that month
+    of both years, which sets growth apart from stations added or closed. Both
+    tables are enriched, with one row per trip.
+    """
+    tagged = this.select(MONTH_COL, "from_station_id", F.lit(1).alias("t"), F.lit(0).alias("p")).union(
+        past.select(MONTH_COL, "from_station_id", F.lit(0), F.lit(1))
+    )
+    stations = tagged.groupBy(MONTH_COL, "from_station_id").agg(F.sum("t").alias("t"), F.sum("p").alias("p"))
+    shared = F.col("from_station_id").isNotNull() & (F.col("t") > 0) & (F.col("p") > 0)
+    total = lambda c, name: F.sum(c).alias(name)
+    months = stations.groupBy(MONTH_COL).agg(
+        total("p", "past_trips"),
+        total("t", "trips"),
+        total(F.when(shared, F.col("p")).otherwise(0), "shared_past_trips"),
+        total(F.when(shared, F.col("t")).otherwise(0), "shared_trips"),
+    )
+    growth = lambda now, before: pct_deviation(F.col(now), F.col(before))
+    return months.select(
+        MONTH_COL, "past_trips", "trips", growth("trips", "past_trips").alias("growth_pct"),
+        "shared_past_trips", "shared_trips", growth("shared_trips", "shared_past_trips").alias("shared_growth_pct"),
+    )

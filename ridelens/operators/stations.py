@@ -180,3 +180,27 @@ def orphan_stations(raw: DataFrame, stations: DataFrame, updates: DataFrame) ->
     return orphans.groupBy("station_id", "role").agg(
         F.count(F.lit(1)).alias("rows"), F.min("start").alias("first_start")
     )
+
+
+def recover_ids(trips: DataFrame, versions: DataFrame) -> DataFrame:
+    """Trips with missing station ids filled in from the printed names, and flags that say which were.
+
+    A name counts if exactly one station has borne it in any of its versions;
+    case, accents and spacing don't matter. Only the different names printed
+    without an id are normalised and looked up; trips are not shuffled.
+    """
+    borne = versions.select("station_id", normalize_name("station_name").alias("name")).where("name <> ''")
+    owners = borne.groupBy("name").agg(F.min("station_id").alias("found"), F.max("station_id").alias("last")).where("found = last")
+    printed = [
+        trips.where(F.col(f"{end}_station_id").isNull()).select(F.col(f"{end}_station_name").alias("printed")) for end in ("from", "to")
+    ]
+    names = printed[0].union(printed[1]).where("printed is not null").distinct()
+    found, rows = measured(names.withColumn("name", normalize_name("printed")).join(owners, "name").select("printed", "found"))
+    for end in ("from", "to"):
+        known, name = F.col(f"{end}_station_id"), F.when(F.col(f"{end}_station_id").isNull(), F.col(f"{end}_station_name"))
+        lookup = found.select(F.col("printed").alias("__printed"), F.col("found").alias("__found"))
+        lookup = F.broadcast(lookup) if rows <= DEFAULT_BROADCAST_LIMIT_ROWS else lookup
+        trips = trips.join(lookup, name == F.col("__printed"), "left").withColumns(
+            {f"{end}_station_id": F.coalesce(known, "__found"), f"{end}_recovered": F.col("__found").isNotNull()}
+        ).drop("__printed", "__found")
+    return trips

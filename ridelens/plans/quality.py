@@ -11,7 +11,7 @@ from ridelens.functions import times
 from ridelens.operators import cleaning
 from ridelens.operators import ingest as ingest_ops
 from ridelens.session import commit_run, start_run, use_utc, work_dir
-from ridelens.sources.tables import read_rides
+from ridelens.sources.tables import RIDES, read_rides, read_table
 
 
 def raw_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,9 @@ def raw_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rides(spark, data_dir)
 
 
-def clean_trip_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_trip_rows(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, table: str = RIDES
+) -> DataFrame:
     """The clean trip table as a lazy plan (not written).
 
     With ``columns``, only those (plus trip_id and the delivery order columns)
@@ -27,7 +29,8 @@ def clean_trip_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] |
     columns then neither reads nor sorts the long name columns. Which row
     wins is decided by received_at and source_file either way.
     """
-    typed = ingest_ops.load_ride_extracts(raw_rides(spark, data_dir))
+    use_utc(spark)
+    typed = ingest_ops.load_ride_extracts(read_table(spark, data_dir, table))
     if columns is not None:
         keep = {"trip_id", "received_at", "source_file", *columns}
         typed = typed.select(*[c for c in typed.columns if c in keep])

@@ -58,3 +58,16 @@ def orphan_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_ops.orphan_stations(
         raw_rides(spark, data_dir), read_stations(spark, data_dir), read_station_updates(spark, data_dir)
     )
+
+
+def write_recovered_trips(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the clean trips with station ids recovered from names as a new run; return them."""
+    out = start_run(output_dir)
+    station_ops.recover_ids(clean_trip_rows(spark, data_dir), station_versions(spark, data_dir)).write.parquet(f"{out}/trips")
+    commit_run(spark, output_dir, out)
+    return spark.read.parquet(f"{out}/trips")
+
+
+def recover_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = write_recovered_trips(spark, data_dir, work_dir(spark, "recover_station_ids"))
+    return trips.select("trip_id", "from_station_id", "to_station_id", "from_recovered", "to_recovered")

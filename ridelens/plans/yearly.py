@@ -11,16 +11,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.functions.calendar import MONTH_COL
+from ridelens.functions.calendar import HOUR_COL, MONTH_COL, YEAR_COL, hour_of_day, month_label, month_number
 from ridelens.operators import calendar as cal_ops
 from ridelens.operators import checks as check_ops
 from ridelens.operators import demand as demand_ops
 from ridelens.operators import ingest as ingest_ops
 from ridelens.operators import peers as peer_ops
-from ridelens.session import commit_run, start_run, use_utc, work_dir
-from ridelens.sources.tables import read_corrections, read_rides
+from ridelens.plans.quality import clean_trip_rows
+from ridelens.session import commit_run, latest_run, start_run, use_utc, work_dir
+from ridelens.sources.tables import PAST_RIDES, RIDE_COLUMNS, RIDES, read_corrections, read_rides, read_table
 
 
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,21 +30,34 @@ def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_ops.load_ride_extracts(read_rides(spark, data_dir))
 
 
-def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_trips(spark: SparkSession, data_dir: str, enriched_dir: str | None = None) -> DataFrame:
+    """The enriched trips: the current table that :func:`write_enriched` keeps in ``enriched_dir``, or a plan that makes them."""
+    if enriched_dir is not None:
+        use_utc(spark)
+        return spark.read.parquet(f"{latest_run(spark, enriched_dir)}/enriched")
     return cal_ops.enrich_calendar(typed_trips(spark, data_dir))
 
 
+def write_typed(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write every delivered ride row, with both trip times parsed in place, as a new run; return the written table."""
+    run = start_run(output_dir)
+    typed_trips(spark, data_dir).write.parquet(f"{run}/trips")
+    commit_run(spark, output_dir, run)
+    return spark.read.parquet(f"{run}/trips")
+
+
 def load_ride_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered ride row with both trip times parsed in place."""
-    return typed_trips(spark, data_dir)
+    """The typed trip table, written anew from every delivered row."""
+    return write_typed(spark, data_dir, work_dir(spark, "load_ride_extracts"))
 
 
 def write_enriched(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the enriched trips under ``output_dir`` and return the written table.
 
     The counts, the matrix and the peer statistics all read the enriched rows;
-    keeping them as a written table computes them once and survives the loss
-    of executors, unlike an in-memory cache.
+    given this folder as their ``enriched_dir``, they read the table committed
+    last. It is computed once and survives the loss of executors, unlike an
+    in-memory cache.
     """
     run = start_run(output_dir)
     enriched_trips(spark, data_dir).write.parquet(f"{run}/enriched")
@@ -55,16 +70,25 @@ def enrich_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_enriched(spark, data_dir, work_dir(spark, "enrich_calendar"))
 
 
-def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand_ops.monthly_counts(enriched_trips(spark, data_dir))
+def monthly_counts(spark: SparkSession, data_dir: str, enriched_dir: str | None = None) -> DataFrame:
+    return demand_ops.monthly_counts(enriched_trips(spark, data_dir, enriched_dir))
 
 
-def hour_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand_ops.hour_month_matrix(enriched_trips(spark, data_dir))
+def hour_month_matrix(spark: SparkSession, data_dir: str, enriched_dir: str | None = None) -> DataFrame:
+    return demand_ops.hour_month_matrix(enriched_trips(spark, data_dir, enriched_dir))
 
 
-def peer_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return peer_ops.peer_duration_stats(enriched_trips(spark, data_dir))
+def peer_duration_stats(spark: SparkSession, data_dir: str, enriched_dir: str | None = None) -> DataFrame:
+    return peer_ops.peer_duration_stats(enriched_trips(spark, data_dir, enriched_dir))
+
+
+def peer_stats_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peer statistics of this and the past year's trips, each compared within its own calendar year (``Anio``)."""
+    use_utc(spark)
+    both = read_rides(spark, data_dir).unionByName(read_table(spark, data_dir, PAST_RIDES))
+    enriched = cal_ops.enrich_calendar(ingest_ops.load_ride_extracts(both)).withColumn(YEAR_COL, F.year("trip_start_time"))
+    stats = peer_ops.peer_duration_stats(enriched, keys=[YEAR_COL, *peer_ops.PEER_KEYS])
+    return stats.select(*RIDE_COLUMNS, YEAR_COL, MONTH_COL, HOUR_COL, *peer_ops.PEER_COLUMNS)
 
 
 def trip_lookup(spark: SparkSession, data_dir: str, trip_id: int = check_ops.CHECKED_TRIP_ID) -> DataFrame:
@@ -114,6 +138,34 @@ def reconcile_monthly_counts(
     return check_ops.reconcile_counts(spark, counts, MONTH_COL, expected)
 
 
+def reconcile_ridership_totals(spark: SparkSession, data_dir: str, expected: DataFrame | None = None) -> DataFrame:
+    """Delivered rows against control totals: the whole delivery, each month and each hour of each month.
+
+    ``expected`` holds (Mes, Hora, accepted), an array of totals; a null Hora
+    means the whole month, and both null the whole delivery, rows without a
+    start included. Without it, the numbers of clean trips are the totals.
+    """
+    keys = [MONTH_COL, HOUR_COL]
+
+    def totals(trips: DataFrame) -> DataFrame:
+        start = F.col("trip_start_time")
+        return check_ops.level_totals(trips.select(month_label(month_number(start)).alias(MONTH_COL), hour_of_day(start).alias(HOUR_COL)), keys)
+
+    if expected is None:
+        clean = totals(clean_trip_rows(spark, data_dir, ["trip_start_time"]))
+        expected = clean.select(*keys, F.array("count").alias("accepted"))
+    return check_ops.reconcile_totals(totals(typed_trips(spark, data_dir)), expected, keys)
+
+
+def ridership_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per month against the year before, overall and at stations used in that month of both years."""
+    this, past = (
+        cal_ops.enrich_calendar(clean_trip_rows(spark, data_dir, ["trip_start_time", "from_station_id"], table))
+        for table in (RIDES, PAST_RIDES)
+    )
+    return demand_ops.monthly_growth(this, past)
+
+
 def reconcile_trip_values(
     spark: SparkSession,
     data_dir: str,

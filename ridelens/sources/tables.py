@@ -14,6 +14,8 @@ RIDES = "rides"
 RIDE_CORRECTIONS = "ride_corrections"
 STATIONS = "stations"
 STATION_UPDATES = "station_updates"
+PAST_RIDES = "past_rides"
+DOCK_COUNTS = "dock_counts"
 
 # Raw trip rows as delivered by the operator: times are still text.
 RAW_RIDES_SCHEMA = T.StructType(
@@ -72,8 +74,19 @@ STATION_UPDATES_SCHEMA = T.StructType(
     ]
 )
 
+DOCK_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("count_id", T.LongType()),
+        T.StructField("station_id", T.IntegerType()),
+        T.StructField("count_date", T.DateType()),
+        T.StructField("bikes", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
     RIDES: RAW_RIDES_SCHEMA,
+    PAST_RIDES: RAW_RIDES_SCHEMA,
+    DOCK_COUNTS: DOCK_COUNTS_SCHEMA,
     RIDE_CORRECTIONS: RIDE_CORRECTIONS_SCHEMA,
     STATIONS: STATIONS_SCHEMA,
     STATION_UPDATES: STATION_UPDATES_SCHEMA,

@@ -32,6 +32,7 @@ from ridelens.operators import ingest as ingest_ops
 from ridelens.operators import stations as station_ops
 from ridelens.session import is_missing_table
 from ridelens.sources.tables import RAW_RIDES_SCHEMA, RIDE_CORRECTIONS_SCHEMA, STATION_UPDATES_SCHEMA
+from ridelens.sources.trip_table import BUCKET, BUCKET_IDS
 
 BATCH_COL = "batch_id"
 
@@ -99,8 +100,8 @@ def _batch_tables(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a table written one folder per batch, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_COL)
+    """Rows of a table written one folder per batch, without the columns that its folders are named after."""
+    return spark.read.parquet(path).drop(BATCH_COL, BUCKET)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -130,23 +131,37 @@ def earliest_row_per_trip(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"__best.{c}").alias(c) for c in cols])
 
 
-def ingest_first_rows(rides: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def accepted_trips(spark: SparkSession, table_dir: str, batch_id: int, buckets: list[int]) -> DataFrame | None:
+    """Ids that batches before ``batch_id`` accepted, read from the files of some buckets only; None before the first."""
+    prior = _batch_tables(spark, table_dir)
+    if prior is None:
+        return None
+    return prior.where((F.col(BATCH_COL) < batch_id) & F.col(BUCKET).isin(buckets)).select("trip_id")
+
+
+def ingest_first_rows(
+    rides: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, bucket_ids: int = BUCKET_IDS
+) -> StreamingQuery:
     """Append to ``table_dir`` the first accepted row of every trip.
 
     Rows are typed; rows without a start are dropped. Within a batch each trip
     keeps its earliest-received row; a trip already in the table (an earlier
-    batch) is not accepted again, so later revisions are ignored.
+    batch) is not accepted again, so later revisions are ignored. Accepted rows
+    lie in buckets of ``bucket_ids`` neighbouring trip ids, of which a batch
+    reads those that its own trips fall into.
     """
     typed = ingest_ops.load_ride_extracts(rides).where(F.col("trip_start_time").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        bucket = F.floor(F.col("trip_id") / bucket_ids).alias(BUCKET)
+        buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
         firsts = earliest_row_per_trip(batch)
-        prior = _batch_tables(spark, table_dir)
-        if prior is not None:
-            seen = prior.where(F.col(BATCH_COL) < F.lit(batch_id)).select("trip_id")
+        seen = accepted_trips(spark, table_dir, batch_id, buckets)
+        if seen is not None:
             firsts = firsts.join(seen, "trip_id", "left_anti")
-        _write_batch(firsts, table_dir, batch_id)
+        rows = firsts.select("*", bucket).repartition(BUCKET)
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{table_dir}/{BATCH_COL}={batch_id}")
 
     return _start(typed.writeStream.foreachBatch(merge), checkpoint, available_now, rides.sparkSession)
 

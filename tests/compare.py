@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("rides", "ride_corrections", "stations", "station_updates")
+TABLES = ("rides", "ride_corrections", "stations", "station_updates", "past_rides", "dock_counts")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:

@@ -26,7 +26,7 @@ def _expected(rows, max_words, top):
         around = [
             b for (other, q), b in found.items()
             if other == lang and len(q) > len(p) and any(q[i : i + len(p)] == p for i in range(len(q)))
-        ]
+        ]
         if any(100 * b >= 50 * a for b in around):
             continue
         cuts = [(f[lang, p[:k]], f[lang, p[k:]], k) for k in range(1, len(p))]

@@ -7,14 +7,14 @@ from ridelens.llm.url_filter import canonical_url, filter_urls
 LISTED = [
     ("net/", "block"), ("example.net/en/", "allow"), ("a.example.net/", "block"), ("org/fr/", "allow"),
     ("shop.org/item?id=3", "block"), ("twice.org", "allow"), ("twice.org", "block"), (None, "block"), ("odd.org/", None),
-]
+]
 URLS = [
     "http://example.net/en/1", "https://A.B.example.NET/en/", "http://example.net/english", "http://badexample.net/en/1",
     "http://a.example.net/en/1", "http://net/", "http://net", "http://x.net", "http://x.net?/a", "https://x.org/fr/y",
     "https://www.shop.org/item/?utm_source=x&id=3#top", "http://shop.org:80/item?id=3", "http://shop.org/item?id=4",
     "//twice.org", "ftp://twice.org/", "http://odd.org/", "", None, "no address", "a\nhttp://x.net/", "http:///en/",
     "http://x.org/fr/" + "a/" * 30_000,
-]
+]
 
 
 def _expected(url):

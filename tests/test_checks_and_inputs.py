@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.text import strip_spaces
 from ridelens.functions.times import parse_time
-from ridelens.operators.checks import reconcile_counts, reconcile_values
+from ridelens.operators.checks import level_totals, reconcile_counts, reconcile_totals, reconcile_values
 from ridelens.operators.cleaning import file_quarter
 from ridelens.operators.models import next_day_forecast
 from ridelens.operators.network import pagerank
-from ridelens.plans import blocks
+from ridelens.operators.stations import recover_ids
+from ridelens.plans import blocks, yearly
 from ridelens.sources.csv_extracts import csv_scan
 
 
@@ -64,3 +65,55 @@ def test_network_without_links_and_without_convergence(spark):
     assert pagerank(edges.limit(0)).count() == 0
     with pytest.raises(RuntimeError):
         pagerank(edges, max_iter=10)
+
+
+def test_totals_pass_fail_or_are_missing_at_every_level(spark):
+    rows = [("Ene", 1), ("Ene", 1), ("Ene", 2), ("Feb", 1), (None, None)]
+    totals = level_totals(spark.createDataFrame(rows, "Mes string, Hora int"), ["Mes", "Hora"])
+    expected = [(None, None, [4, 5]), ("Ene", None, [3]), ("Ene", 1, [1]), ("Feb", None, []), ("Mar", None, [1]), ("Mar", 4, None)]
+    table = spark.createDataFrame(expected, "Mes string, Hora int, accepted array<long>")
+    report = {(r.Mes, r.Hora): (r.actual, r.accepted, r.ok) for r in reconcile_totals(totals, table, ["Mes", "Hora"]).collect()}
+    assert report == {
+        (None, None): (5, [4, 5], True), ("Ene", None): (3, [3], True), ("Ene", 1): (2, [1], False), ("Ene", 2): (1, None, False),
+        ("Feb", None): (1, [], False), ("Feb", 1): (1, None, False), ("Mar", None): (None, [1], False), ("Mar", 4): (None, None, False),
+    }
+    none = spark.createDataFrame([], "Mes string, Hora int")
+    assert [tuple(r) for r in level_totals(none, ["Mes", "Hora"]).collect()] == [(None, None, 0)]
+
+
+def test_ids_are_recovered_from_names_that_one_station_bore(spark):
+    versions = spark.createDataFrame(
+        [(1, "King St"), (1, "Queen  Stréet"), (2, "Bay"), (3, "bay "), (4, " "), (5, None)], "station_id int, station_name string"
+    )
+    names = ["queen street", "KING ST ", "Bay", " ", None, "Elm", ""]
+    rows = [(i, None, n, 9, "King St") for i, n in enumerate(names)] + [(7, 8, "King St", None, "king st")]
+    trips = spark.createDataFrame(rows, "trip_id int, from_station_id int, from_station_name string, to_station_id int, to_station_name string")
+    got = {r.trip_id: (r.from_station_id, r.from_recovered, r.to_station_id, r.to_recovered) for r in recover_ids(trips, versions).collect()}
+    unknown = (None, False, 9, False)
+    assert got == {0: (1, True, 9, False), 1: (1, True, 9, False), **dict.fromkeys(range(2, 7), unknown), 7: (8, False, 1, True)}
+
+
+def test_counts_matrix_and_peers_share_the_enriched_table(spark, small_dir, odd_dir, scratch):
+    yearly.write_enriched(spark, odd_dir, scratch)
+    kept = yearly.write_enriched(spark, small_dir, scratch)
+    for job in (yearly.monthly_counts, yearly.hour_month_matrix, yearly.peer_duration_stats):
+        shared, fresh = job(spark, f"{scratch}/no-such-data", enriched_dir=scratch), job(spark, small_dir)
+        assert set(shared.inputFiles()) >= set(kept.inputFiles())
+        assert shared.exceptAll(fresh).count() == 0 and fresh.exceptAll(shared).count() == 0
+
+
+def test_stream_batches_read_only_buckets_of_their_trips(spark, small_dir, scratch):
+    from ridelens.streaming import rides as streams
+
+    raw = spark.read.parquet(f"{small_dir}/rides.parquet").orderBy("received_at")
+    for i, part in enumerate(raw.randomSplit([1.0, 1.0], seed=1)):
+        part.coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    table = f"{scratch}/trips"
+    streams.run_to_end(streams.ingest_first_rows(streams.ride_stream(spark, f"{scratch}/in"), table, f"{scratch}/checkpoint", bucket_ids=1000))
+    accepted = streams.read_batch_table(spark, table)
+    starts = parse_time("trip_start_time").isNotNull()
+    assert accepted.count() == accepted.select("trip_id").distinct().count() == raw.where(starts).select("trip_id").distinct().count()
+    bucket = accepted.agg(F.floor(F.min("trip_id") / 1000)).first()[0]
+    files = streams.accepted_trips(spark, table, 2, [bucket]).select(F.input_file_name()).distinct().collect()
+    assert files and all(f"id_bucket={bucket}/" in r[0] for r in files)
+    assert accepted.select(F.floor(F.col("trip_id") / 1000)).distinct().count() > 1
