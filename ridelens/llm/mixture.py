@@ -154,17 +154,19 @@ def mix_sources(
 
     # Only a block that is taken in part needs to look at its single documents.
     cut = drawn.where("part > 0 and part < words").select("source_no", "block", "part")
+    # There, documents up to a ticket are taken whole, and the one with that ticket in part.
     inside = Window.partitionBy("source_no", "block").orderBy("ticket").rowsBetween(Window.unboundedPreceding, 0)
     cut = placed.join(cut, ["source_no", "block"]).withColumn("start", F.sum("words").over(inside) - F.col("words"))
-    within = F.greatest(F.lit(0), F.least("words", F.col("part") - F.col("start")))
-    cut = written(cut.select("source_no", "ticket", F.lit(1).alias("is_cut"), (within / F.col("rows")).cast("long").alias("own")), "cut")
+    cut = cut.where("start < part and part <= start + words")
+    own = ((F.col("part") - F.col("start")) / F.col("rows")).cast("long").alias("own")
+    drawn = written(drawn.join(cut.select("source_no", "block", F.col("ticket").alias("cut"), own), ["source_no", "block"], "left"), "cut")
 
     named = rows.join(targets, rows.source.eqNullSafe(targets.source), "left").drop("source", "extra", "passes")
     named = named.withColumn("block", block).join(
-        drawn.select("source_no", "block", "passes", "part", "pulls"), ["source_no", "block"], "left"
+        drawn.select("source_no", "block", "passes", "part", "pulls", "cut", "own"), ["source_no", "block"], "left"
     )
-    named = named.join(cut, ["source_no", "ticket"], "left")
-    extra = F.when(F.col("is_cut") == 1, F.col("own")).when(F.col("part") > 0, F.col("size")).otherwise(0)
+    before_cut = (F.col("part") > 0) & (F.col("cut").isNull() | (F.col("ticket") < F.col("cut")))
+    extra = F.when(F.col("ticket") == F.col("cut"), F.col("own")).when(before_cut, F.col("size")).otherwise(0)
     copies = F.expr(
         f"""filter(transform(coalesce(pulls, array()), pull -> named_struct(
             'shard', pull.shard,

@@ -23,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import by_small_batches, written
+from ridelens.llm.bloom import build_bloom
+from ridelens.llm.tables import by_small_batches
+from ridelens.llm.tables import written as written_once
 from ridelens.llm.words import hashed_words, mix, phrase_hashes
 
 #: Two texts are near duplicates when this share of their phrases is common, in order.
@@ -42,6 +44,11 @@ COUNTED_TEXTS, COMMON_PHRASES = 20_000, 500_000
 _SCATTER = np.uint64(0xFF51AFD7ED558CCD)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once; joined by sorting whatever its size, so that small inputs show what large ones cost."""
+    return written_once(df, name).hint("merge")
+
+
 def _phrases(words: np.ndarray) -> np.ndarray:
     """Occurrence-labelled phrases of one text; a text of fewer words is one phrase, an empty text none."""
     if not len(words):
@@ -224,15 +231,24 @@ def _shared(texts: DataFrame) -> DataFrame:
     return written(picked.join(sets, "sketch"), "shared")
 
 
-def _phrase_table(rows: DataFrame) -> DataFrame:
-    """Each text's labelled phrases in order, cut to 32 bits as only two texts at a time are compared."""
+def _phrase_table(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate's labelled phrases in order, cut to 32 bits as only two texts at a time are compared.
+
+    A filter of the candidates picks their texts where they lie, so no text is
+    shuffled. It may let a few others pass, which no pair will name.
+    """
+    wanted = build_bloom(candidates, F.xxhash64("copy_key", "first_id"), candidates.count())
+    shared = rows.sparkSession.sparkContext.broadcast(wanted)
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(shared.value.may_hold(batch.column(2).to_numpy())))
             packed = pa.array([p.astype(np.uint32).tobytes() for p in _texts(batch.column(1))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["copy_key", "phrases"])
 
-    return by_small_batches(rows.select("copy_key", "text")).mapInArrow(phrases, "copy_key binary, phrases binary")
+    hashed = rows.select("copy_key", "text", F.xxhash64("copy_key", "doc_id"))
+    found = by_small_batches(hashed).mapInArrow(phrases, "copy_key binary, phrases binary")
+    return found.dropDuplicates(["copy_key"])
 
 
 def _verified(pairs: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -311,12 +327,7 @@ def near_duplicate_groups(
     candidates = shared.select("doc_id", "copy_key", "texts").union(short).groupBy("doc_id", "copy_key")
     candidates = candidates.agg(F.sum("texts").alias("rank")).withColumnRenamed("doc_id", "first_id")
     candidates = written(candidates, "candidates")
-    one_row_each = rows.join(
-        candidates.select("copy_key", "first_id"),
-        (rows.copy_key == candidates.copy_key) & rows.doc_id.eqNullSafe(candidates.first_id),
-        "left_semi",
-    )
-    phrases = written(_phrase_table(one_row_each).dropDuplicates(["copy_key"]), "phrases")
+    phrases = written(_phrase_table(rows, candidates), "phrases")
 
     ranks = candidates.select(F.col("copy_key").alias("a"), "rank")
     members = written(shared.select("sketch", F.col("copy_key").alias("a"), "size").join(ranks, "a"), "members")
@@ -372,9 +383,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = near_duplicate_groups(docs, id_col, text_col)
     texts = groups.groupBy("group_key", "doc_id", "copy_key").agg(F.count("*").alias("rows"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "copy_key")
-    texts = written(texts.withColumn("order", order), "texts")
+    texts = written_once(texts.withColumn("order", order), "texts")
     first = texts.groupBy("group_key").agg(F.min("order").alias("first"))
-    marked = written(texts.join(first, "group_key").withColumn("stays", F.expr("order <=> first")), "marked")
+    marked = written_once(texts.join(first, "group_key").withColumn("stays", F.expr("order <=> first")), "marked")
     key = F.unhex(F.md5(F.coalesce(docs[text_col].cast("string"), F.lit(""))))
 
     def same(some: DataFrame):
