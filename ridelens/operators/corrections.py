@@ -56,17 +56,24 @@ def apply_corrections(
 
 
 def apply_folded(
-    clean: DataFrame, folded: DataFrame, broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS
+    clean: DataFrame,
+    folded: DataFrame,
+    broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS,
+    keep_deleted: bool = False,
 ) -> DataFrame:
-    """Clean trips with already folded corrections applied."""
+    """Clean trips with already folded corrections applied.
+
+    Deleted trips are removed, or kept with a ``deleted`` column that says so.
+    """
     joined = attach(clean, folded, ["trip_id"], how="left", broadcast_limit_rows=broadcast_limit_rows)
     out = [
         F.coalesce(F.col(f"c_{c}"), F.col(c)).alias(c) if c in CORRECTED_FIELDS else F.col(c)
         for c in clean.columns
     ]
-    return joined.where(F.coalesce(F.col("deleted"), F.lit(False)) == F.lit(False)).select(
-        *out, "last_corrected_at"
-    )
+    deleted = F.coalesce(F.col("deleted"), F.lit(False))
+    if keep_deleted:
+        return joined.select(*out, "last_corrected_at", deleted.alias("deleted"))
+    return joined.where(~deleted).select(*out, "last_corrected_at")
 
 
 def unknown_trip_corrections(trips: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def fit_duration_model(train: DataFrame, seed: int = 7) -> tuple[PipelineModel,
     rows = start_features(train).where("trip_duration_seconds is not null")
     enc = station_duration_encoding(rows)
     station_enc = rows.groupBy("f_station").agg(
-        F.percentile_approx(F.log(F.col("trip_duration_seconds").cast("double")), 0.5, 1000).alias("enc_station")
+        F.percentile_approx(_log_duration(), 0.5, 1000).alias("enc_station")
     )
     data = _encode(rows, enc, station_enc).withColumn("label", _log_duration())
     assembler = VectorAssembler(

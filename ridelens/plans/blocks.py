@@ -19,6 +19,7 @@ from ridelens.operators import peers as peer_ops
 from ridelens.operators.cleaning import file_quarter
 from ridelens.plans.quality import raw_rides
 from ridelens.plans.yearly import enriched_trips, typed_trips
+from ridelens.session import work_dir
 
 # The trip the yearly checks look up, written as a SQL predicate string.
 LOOKUP_PREDICATE = "trip_id = '2970611'"
@@ -56,12 +57,16 @@ def filter_expr(spark: SparkSession, data_dir: str, predicate: str = LOOKUP_PRED
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extracts of each quarter read as separate tables and stacked by position, repeats kept."""
-    raw = raw_rides(spark, data_dir)
-    q = file_quarter("source_file")
-    parts = [raw.where(q == F.lit(i)) for i in (1, 2, 3, 4)]
-    rest = raw.where(q.isNull() | ~q.isin(1, 2, 3, 4))
-    return ingest_ops.union_all(*parts, rest)
+    """The extracts of each quarter as tables of their own, stacked by position, repeats kept.
+
+    One pass deals the rows out to the quarters' tables; each of those is read once.
+    """
+    raw, path = raw_rides(spark, data_dir), work_dir(spark, "union_all")
+    quarter = F.coalesce(file_quarter("source_file"), F.lit(0)).alias("quarter")
+    raw.select("*", quarter).write.partitionBy("quarter").parquet(path)
+    quarters = sorted(r.quarter for r in raw.select(quarter).distinct().collect())
+    parts = [spark.read.schema(raw.schema).parquet(f"{path}/quarter={q}") for q in quarters]
+    return ingest_ops.union_all(*parts) if parts else raw
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

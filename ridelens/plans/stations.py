@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import stations as station_ops
 from ridelens.plans.quality import clean_trip_rows, raw_rides
-from ridelens.session import commit_run, start_run, use_utc, work_dir
+from ridelens.session import commit_run, is_missing_table, latest_run, start_run, use_utc, work_dir
 from ridelens.sources.tables import read_station_updates, read_stations
 
 
 def write_station_dimension(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Upsert the year's changes into the station dimension at ``output_dir``.
 
-    The dimension is recomputed from the start-of-year list and the distinct
-    changes and committed as a new run, so applying the same changes again
-    gives identical rows.
+    Each run keeps all changes it knows: those of the run before and the ones
+    delivered now. A delivery of only new changes therefore loses none, and
+    applying changes again gives identical rows.
     """
     use_utc(spark)
-    dim = station_ops.current_dimension(read_stations(spark, data_dir), read_station_updates(spark, data_dir))
+    changes = read_station_updates(spark, data_dir)
+    try:
+        changes = changes.unionByName(spark.read.parquet(f"{latest_run(spark, output_dir)}/changes"))
+    except AnalysisException as error:
+        if not is_missing_table(error):
+            raise
     out = start_run(output_dir)
+    station_ops.distinct_updates(changes).write.parquet(f"{out}/changes")
+    dim = station_ops.current_dimension(read_stations(spark, data_dir), spark.read.parquet(f"{out}/changes"))
     dim.write.parquet(f"{out}/stations")
     commit_run(spark, output_dir, out)
     return spark.read.parquet(f"{out}/stations")

@@ -237,24 +237,68 @@ def validate_stream(
 # --- corrections and station changes ---------------------------------------------------------------
 
 
+def _bucket_paths(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, str]:
+    """The folder that holds each bucket of a table whose batches rewrite single buckets."""
+    written = _batch_tables(spark, f"{table_dir}/_buckets")
+    if written is None:
+        return {}
+    if before is not None:
+        written = written.where(F.col(BATCH_COL) < before)
+    latest = written.groupBy(BUCKET).agg(F.max(BATCH_COL)).collect()
+    return {bucket: f"{table_dir}/{BATCH_COL}={batch}/{BUCKET}={bucket}" for bucket, batch in latest}
+
+
+def _write_buckets(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write the buckets that ``rows`` hold as a batch's part of the table, then say which they are."""
+    folder = f"{table_dir}/{BATCH_COL}={batch_id}"
+    rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+    buckets = rows.sparkSession.read.schema(f"{BUCKET} long").parquet(folder).distinct()
+    _write_batch(buckets, f"{table_dir}/_buckets", batch_id)
+
+
+def read_buckets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows of a table whose batches rewrite single buckets."""
+    return spark.read.parquet(*_bucket_paths(spark, table_dir).values())
+
+
 def corrections_stream(
-    corrections: DataFrame, clean_dir: str, table_dir: str, checkpoint: str, available_now: bool = True
+    corrections: DataFrame,
+    clean_dir: str,
+    table_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    bucket_ids: int = BUCKET_IDS,
 ) -> StreamingQuery:
     """Keep ``table_dir`` equal to the clean trips at ``clean_dir`` with every correction so far applied.
 
-    Corrections are folded per trip in the state store; after each batch the
-    corrected table is rebuilt from the clean trips and the folded state and
-    written as that batch's snapshot (the latest snapshot is the table).
+    Corrections are folded per trip in the state store, which hands on the
+    trips that a batch corrects. The first batch writes the whole table, in
+    buckets of ``bucket_ids`` neighbouring trip ids; later ones rewrite the
+    buckets of the trips they correct (see :func:`read_buckets`). A corrected
+    row is found by its trip id, and deleted trips stay as rows marked so.
     """
     folded = corr_ops.fold_corrections(corrections, dedupe=False)
+    bucket = F.floor(F.col("trip_id") / bucket_ids).alias(BUCKET)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _write_batch(batch, f"{table_dir}/_folded", batch_id)
-        folded_now = spark.read.parquet(f"{table_dir}/_folded/{BATCH_COL}={batch_id}")
-        _write_batch(corr_ops.apply_folded(spark.read.parquet(clean_dir), folded_now), table_dir, batch_id)
-
-    writer = folded.writeStream.outputMode("complete").foreachBatch(write)
+        changed = spark.read.parquet(f"{table_dir}/_folded/{BATCH_COL}={batch_id}")
+        clean = spark.read.parquet(clean_dir).select("*", bucket)
+        paths = _bucket_paths(spark, table_dir, before=batch_id)
+        if not paths:
+            _write_buckets(corr_ops.apply_folded(clean, changed, keep_deleted=True), table_dir, batch_id)
+            return
+        touched = {r[0] for r in changed.select(bucket).distinct().collect()} & paths.keys()
+        if touched:
+            # The state holds all corrections of a changed trip, so its clean row is corrected anew.
+            low, high = min(touched) * bucket_ids, (max(touched) + 1) * bucket_ids
+            clean = clean.where(F.col("trip_id").between(low, high) & F.col(BUCKET).isin(list(touched)))
+            anew = corr_ops.apply_folded(clean.join(changed, "trip_id", "left_semi"), changed, keep_deleted=True)
+            stored = spark.read.parquet(*[paths[b] for b in touched]).select("*", bucket)
+            _write_buckets(stored.join(changed, "trip_id", "left_anti").unionByName(anew), table_dir, batch_id)
+
+    writer = folded.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now, corrections.sparkSession)
 
 
@@ -342,7 +386,7 @@ def run_corrections(
         correction_stream(spark, source_dir, files_per_batch), clean_dir, f"{out}/trips", f"{out}/_checkpoints/corrections"
     )
     run_to_end(q)
-    return read_latest_snapshot(spark, f"{out}/trips")
+    return read_buckets(spark, f"{out}/trips").where("not deleted").drop("deleted")
 
 
 def run_station_dimension(

@@ -117,3 +117,36 @@ def test_stream_batches_read_only_buckets_of_their_trips(spark, small_dir, scrat
     files = streams.accepted_trips(spark, table, 2, [bucket]).select(F.input_file_name()).distinct().collect()
     assert files and all(f"id_bucket={bucket}/" in r[0] for r in files)
     assert accepted.select(F.floor(F.col("trip_id") / 1000)).distinct().count() > 1
+
+
+def test_later_deliveries_of_station_changes_lose_no_earlier_ones(spark, small_dir, scratch):
+    from ridelens.plans import stations
+
+    changes = spark.read.parquet(f"{small_dir}/station_updates.parquet")
+    for i, part in enumerate(("update_id % 2 = 0", "update_id % 2 = 1", "update_id % 3 = 0")):
+        changes.where(part).write.parquet(f"{scratch}/{i}/station_updates.parquet")
+        spark.read.parquet(f"{small_dir}/stations.parquet").write.parquet(f"{scratch}/{i}/stations.parquet")
+        dimension = stations.write_station_dimension(spark, f"{scratch}/{i}", f"{scratch}/dimension")
+    whole = stations.current_station_dimension(spark, small_dir)
+    assert dimension.exceptAll(whole).count() == 0 and whole.exceptAll(dimension).count() == 0
+
+
+def test_correction_batches_rewrite_only_buckets_of_corrected_trips(spark, small_dir, scratch):
+    from ridelens.plans import corrections, quality
+    from ridelens.session import latest_run
+    from ridelens.streaming import rides as streams
+
+    quality.build_clean_trips(spark, small_dir, f"{scratch}/clean")
+    clean = f"{latest_run(spark, f'{scratch}/clean')}/trips"
+    first = spark.read.parquet(clean).agg(F.min("trip_id")).first()[0]
+    fixes = spark.read.parquet(f"{small_dir}/ride_corrections.parquet")
+    table = f"{scratch}/trips"
+    for i, part in enumerate((F.col("trip_id") > first + 500, F.col("trip_id") <= first + 500)):
+        fixes.where(part).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        stream = streams.correction_stream(spark, f"{scratch}/in")
+        streams.run_to_end(streams.corrections_stream(stream, clean, table, f"{scratch}/checkpoint", bucket_ids=1000))
+    paths = streams._bucket_paths(spark, table)
+    assert 1 <= sum("batch_id=1/" in p for p in paths.values()) <= 2 < len(paths)
+    got = streams.read_buckets(spark, table).where("not deleted").drop("deleted")
+    expected = corrections.apply_ride_corrections(spark, small_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
