@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from ridelens.llm.tables import by_small_batches
+from ridelens.llm.tables import by_small_batches, unused_prefix
 from ridelens.llm.words import ALPHANUMERIC, hashed_words, phrase_hashes, phrase_starts
 
 #: Words in a fingerprinted phrase.
@@ -121,7 +121,7 @@ def _reported(
     span_words: int,
     block_words: int,
 ) -> DataFrame:
-    """The columns ``kept`` of every document, followed by those of ``REPORT`` with two underscores before their names."""
+    """The columns ``kept`` of every document, followed by those of ``REPORT`` with an unused prefix before their names."""
     spark = docs.sparkSession
     blocks, pending, words = [], [], 0
     items = benchmark.select(F.col(item_col).cast("long"), F.col(item_text_col).cast("string"))
@@ -137,7 +137,7 @@ def _reported(
     at = kept.index(text_col) if text_col in kept else len(kept)
     rows = docs.select(*kept) if text_col in kept else docs.select(*kept, text_col)
     fields = [docs.schema[c] for c in kept]
-    fields += [StructField(f"__{c}", kind) for c, kind in REPORT.items()]
+    fields += [StructField(unused_prefix(docs) + c, kind) for c, kind in REPORT.items()]
     names = [f.name for f in fields]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +205,7 @@ def find_benchmark_text(
     a null document id stays null.
     """
     found = _reported(docs, [id_col], benchmark, text_col, item_col, item_text_col, span_words, block_words)
-    return found.select(F.col(id_col).cast("long").alias("doc_id"), *[F.col(f"__{c}").alias(c) for c in REPORT])
+    return found.select(F.col(id_col).cast("long").alias("doc_id"), *[F.col(unused_prefix(docs) + c).alias(c) for c in REPORT])
 
 
 def drop_benchmark_text(
@@ -219,4 +219,4 @@ def drop_benchmark_text(
 ) -> DataFrame:
     """The documents that share no span with the benchmark, with all their columns; see :func:`find_benchmark_text`."""
     found = _reported(docs, docs.columns, benchmark, text_col, item_col, item_text_col, span_words, block_words)
-    return found.where("not __contaminated").select(*docs.columns)
+    return found.where(~F.col(unused_prefix(docs) + "contaminated")).select(*docs.columns)

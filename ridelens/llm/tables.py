@@ -18,3 +18,8 @@ def by_small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
     """``df`` in a session that hands Python so few rows at once, as whole texts are long."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     return df
+
+
+def unused_prefix(df: DataFrame) -> str:
+    """Underscores with which no column of ``df`` starts."""
+    return "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0))

@@ -133,7 +133,7 @@ def train_toxicity(texts: Sequence[str | None], toxic: Sequence[int]) -> Toxicit
     rows = [w for w in typical for _ in range(min(50, seen[w]))]
     random.Random(1).shuffle(rows)
     toxic_dictionary = _dictionary(rows)
-    ordinary_dictionary = _dictionary([w for text in of[0] for w in text][:300_000])
+    ordinary_dictionary = _dictionary([w for text in of[0] for w in text])
     shares = np.array([_shares(w, toxic_dictionary, ordinary_dictionary) for w in windows]).reshape(len(windows), len(GAINS) + 1)
     weights = _calibrated(shares, np.asarray(toxic, float)) if len(windows) else np.zeros(len(GAINS) + 1)
     return ToxicityModel(toxic_dictionary, ordinary_dictionary, tuple(weights.tolist()))
