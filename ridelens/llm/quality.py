@@ -2,14 +2,16 @@
 
 Each rule is a condition on measures of the text. On a sample, every rule is
 timed and its share of rejected documents counted; rules then run in order of
-rejections per second, and a document stops at the first one that rejects it.
-The order changes the cost, never which documents stay.
+rejections per second, and a document stops at the first one that rejects it:
+what only later rules measure isn't measured of it. The order changes the cost,
+never which documents stay.
 """
 
 from __future__ import annotations
 
+import re
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ SYMBOLS = "[#*$%&|<>]"
 #: Words in a phrase that counts as repeated when the text has it twice.
 PHRASE_WORDS = 8
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines", "n_repeat_words")
+
 #: Conditions under which a document is rejected.
 RULES = {
     "too_short": "n_words < 20",
@@ -97,12 +101,20 @@ def cascade_order(sample: DataFrame, rules: Mapping[str, str]) -> list[str]:
     return sorted(merit, key=merit.get, reverse=True)
 
 
-def first_failure(order: list[str], rules: Mapping[str, str]) -> Column:
-    """Name of the first rule that rejects the row, null if none does; later rules aren't evaluated."""
-    verdict = F
+def run_cascade(texts: DataFrame, measures: Mapping[str, Column], rules: Mapping[str, str], order: Sequence[str]) -> DataFrame:
+    """Append ``rejected_by``, the first rule in ``order`` that rejects the row, or null if none does.
+
+    A measure that ``texts`` lacks is taken just before the first rule that
+    needs it, and only of rows that no earlier rule rejected; elsewhere it is null.
+    """
+    rated = texts.withColumn("rejected_by", F.lit(None).cast("string"))
     for name in order:
-        verdict = verdict.when(F.expr(rules[name]), F.lit(name))
-    return verdict if order else F.lit(None).cast("string")
+        used = set(re.findall(r"\w+", rules[name])) - set(rated.columns)
+        still_in = F.col("rejected_by").isNull()
+        rated = rated.withColumns({m: F.when(still_in, measures[m]) for m in measures if m in used})
+        verdict = F.when(still_in, F.when(F.expr(rules[name]), F.lit(name))).otherwise(F.col("rejected_by"))
+        rated = rated.withColumn("rejected_by", verdict)
+    return rated
 
 
 def rate_quality(
@@ -111,15 +123,21 @@ def rate_quality(
     text_col: str = "text",
     rules: Mapping[str, str] = RULES,
     sample_rows: int = 500,
+    measures: Sequence[str] = MEASURES,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per document row: its id, the measures, and ``rejected_by`` (null for documents that stay).
+    """One row per document row: its id, the ``measures`` asked for, and ``rejected_by`` (null for documents that stay).
 
-    The first ``sample_rows`` documents set the order of the rules. Null and
-    empty texts have no words and are too short; an empty table gives no rows.
+    The first ``sample_rows`` documents set the order of the rules, unless
+    ``order`` does. Measures not asked for are only taken of documents that no
+    earlier rule rejected. Null and empty texts have no words and are too short;
+    an empty table gives no rows. Write the result before filtering it by
+    ``rejected_by``, as Spark would repeat the measures inside the filter.
     """
-    measures = text_measures(F.col("text"))
-    arrays = {name: measures.pop(name) for name in ("words", "lines")}
+    known = text_measures(F.col("text"))
+    arrays = {name: known.pop(name) for name in ("words", "lines")}
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumns(arrays)
-    measured = texts.select("doc_id", *[m.alias(name) for name, m in measures.items()])
-    order = cascade_order(measured.limit(sample_rows), rules)
-    return measured.withColumn("rejected_by", first_failure(order, rules))
+    if order is None:
+        order = cascade_order(texts.select(*[m.alias(name) for name, m in known.items()]).limit(sample_rows), rules)
+    asked = texts.withColumns({name: known[name] for name in measures}) if measures else texts
+    return run_cascade(asked, known, rules, order).select("doc_id", *measures, "rejected_by")

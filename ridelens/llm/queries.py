@@ -85,9 +85,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures of every document's text, and whether the quality rules keep it."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    measures = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    rated = rate_quality(_table(spark, sf_dir, "documents"))
-    return rated.select(*measures, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rated = rate_quality(_table(spark, sf_dir, "documents"), measures=measures)
+    return rated.select("doc_id", *measures, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
 
 
 def token_positions(spark: SparkSession, sf_dir: str) -> DataFrame:

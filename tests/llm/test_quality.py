@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ridelens.llm.quality import RULES, cascade_order, rate_quality
+from ridelens.llm.quality import RULES, cascade_order, rate_quality, run_cascade
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -59,7 +59,17 @@ def test_rules_that_reject_more_for_their_cost_come_first(spark):
     assert cascade_order(table, {"slow": slow, "cheap": "id % 2 = 0"}) == ["cheap", "slow"]
 
 
+def test_rejected_rows_are_measured_no_further(spark):
+    rows = spark.range(10).withColumn("n", F.col("id"))
+    costly = F.when(F.col("n") < 5, F.raise_error(F.lit("measured in vain")).cast("long")).otherwise(F.col("n"))
+    rated = run_cascade(rows, {"costly": costly}, {"few": "n < 5", "many": "costly > 7"}, ["few", "many"])
+    assert [r.rejected_by for r in rated.orderBy("id").collect()] == ["few"] * 5 + [None] * 3 + ["many"] * 2
 
 
-
-
+def test_measures_not_asked_for_change_no_verdict(spark):
+    rows = [(i, t) for i, t in enumerate(_made_up_texts())] + [(None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bare = rate_quality(docs, measures=(), order=list(RULES))
+    assert bare.columns == ["doc_id", "rejected_by"]
+    verdicts = lambda rated: sorted((str(r.doc_id), str(r.rejected_by)) for r in rated.collect())
+    assert verdicts(bare) == verdicts(rate_quality(docs, order=list(RULES)))
