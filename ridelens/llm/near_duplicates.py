@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.bloom import build_bloom
@@ -225,6 +225,11 @@ def _shared(texts: DataFrame) -> DataFrame:
     return written(picked.join(sets, "sketch"), "shared")
 
 
+def _with_sets(members: DataFrame) -> DataFrame:
+    """``members`` with all the sets in which each text occurs there."""
+    return members.join(members.groupBy("a").agg(F.collect_list("sketch").alias("sets")), "a")
+
+
 def _phrase_table(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each candidate's labelled phrases in order, cut to 32 bits as only two texts at a time are compared.
 
@@ -331,16 +336,15 @@ def near_duplicate_groups(
     links = _verified(foremost.select("a", F.col("centre.a").alias("b")).where("a <> b"), phrases)
     groups = _components(links)
 
-    def compared(centres: DataFrame) -> None:
+    def compared(members: DataFrame, centres: DataFrame, first_set: Column) -> None:
         """Link the texts of each set with those of its centres that are near duplicates."""
-        nonlocal links, groups
         labels = groups.withColumnRenamed("key", "a")
-        centres = centres.join(labels, "a", "left").selectExpr("sketch", "a as b", "size as size_b", "label as label_b")
-        centres = written(centres, "centres")
+        named = {"a": "b", "size": "size_b", "label": "label_b", "sets": "sets_b"}
+        centres = written(centres.join(labels, "a", "left").withColumnsRenamed(named).drop("rank"), "centres")
         others = members.join(labels, "a", "left")
         apart = (others.a != centres.b) & ~F.coalesce(others.label == centres.label_b, F.lit(False))
         alike = F.least("size", "size_b") >= SIMILARITY * F.greatest("size", "size_b")
-        pairs = others.join(centres, (others.sketch == centres.sketch) & apart & alike).select("a", "b")
+        pairs = others.join(centres, (others.sketch == centres.sketch) & apart & alike & first_set).select("a", "b")
         linked(_verified(pairs.distinct(), phrases))
 
     def linked(found: DataFrame) -> None:
@@ -350,13 +354,17 @@ def near_duplicate_groups(
             groups = _components(links)
 
     firsts = centres.select("sketch", "centre.a")
-    compared(members.join(firsts, ["sketch", "a"], "left_semi"))
+    compared(members, members.join(firsts, ["sketch", "a"], "left_semi"), F.lit(True))
     labels = groups.withColumnRenamed("key", "a")
     settled = firsts.join(labels, "a").select("sketch", "label")
     waiting = members.join(labels, "a", "left").join(settled, ["sketch", "label"], "left_anti")
     waiting = written(waiting.join(firsts, ["sketch", "a"], "left_anti").select(*members.columns), "waiting")
     crowded = written(waiting.groupBy("sketch").count().where(F.col("count") > CROWD).select("sketch"), "crowded")
-    compared(waiting.join(crowded, "sketch", "left_anti"))
+    few = written(waiting.join(crowded, "sketch", "left_anti"), "few")
+    near = written(members.join(few.select("sketch").distinct(), "sketch", "left_semi"), "near")
+    # Two texts can meet in many sets, and are paired in one of them.
+    first_set = F.array_min(F.array_intersect("sets", "sets_b")) == near.sketch
+    compared(_with_sets(near), _with_sets(few), first_set)
     close = members.join(crowded, "sketch", "left_semi").select(F.col("a").alias("copy_key")).union(short.select("copy_key"))
     close = written(phrases.join(close.distinct(), "copy_key", "left_semi"), "close")
     linked(_verified(_pairs_across_groups(close, groups), close))
