@@ -2,10 +2,10 @@
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers in
 their usual form. A bidirectional LSTM over characters with a CRF on top finds
-more, such as numbers with unusual separators. It reads overlapping windows
-around every digit, "@" or bracketed "at", as each kind of personal data holds
-one of these. Where windows disagree, the set of spans with the best total
-score wins; spans of the patterns always stay.
+more, such as numbers with unusual separators and addresses that are spelled
+out. It reads every text whole, in overlapping windows. Where windows disagree,
+the set of spans with the best total score wins; spans of the patterns always
+stay.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelens.llm.tables import by_small_batches
 
@@ -28,10 +29,17 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_MARK = re.compile(r"[0-9@]|[(\[{] ?at ?[)\]}]")
+#: An address with its signs written in any way, as in "name (at) host dot org".
+_SPELLED = re.compile(
+    r"[^\s()\[\]{}@]+ ?(?:@|[(\[{]? ?\bat\b ?[)\]}]?) ?[\w-]+(?: ?(?:\.|[(\[{]? ?\bdot\b ?[)\]}]?) ?[\w-]+)+$", re.IGNORECASE
+)
 
-#: Characters a window holds, how far windows lie apart, and what is read around a mark.
-WINDOW, STRIDE, AROUND = 96, 48, 40
+_WORD_REST = re.compile(r"\w{0,20}")
+#: Characters before a tagged place in which an address may start.
+LONGEST_NAME = 40
+
+#: Characters that a window (or a training row) holds, and those that it shares with the next one.
+WINDOW, SHARED = 128, 48
 
 Span = tuple[str, int, int]
 
@@ -69,17 +77,28 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def _plausible(kind: str, text: str) -> bool:
-    """Whether a tagged span can be what the tagger says."""
-    digits = _digits(text)
+def _plausible(kind: str, text: str, start: int, end: int) -> Span | None:
+    """The personal data at a tagged place of a text, if it can be what the tagger says.
+
+    Addresses are taken whole where the tagger sees only a part of them.
+    """
     if kind == "email":
-        return bool(re.search("@|at", text)) and bool(re.search(r"\.|dot", text)) and not text.isdigit()
+        end += len(_WORD_REST.match(text, end).group())
+        around = max(0, start - LONGEST_NAME)
+        address = _SPELLED.search(text[around:end])
+        return (kind, around + address.start(), end) if address else None
+    own = text[start:end]
+    digits = _digits(own)
+    if own != own.strip():
+        return None
     if kind == "ip":
-        parts = re.findall("[0-9]+", text)
-        return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
-    if re.search(r"[^0-9 ().+/-]", text):
-        return False
-    return passes_luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
+        parts = re.findall("[0-9]+", own)
+        right = len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
+    elif re.search(r"[^0-9 ().+/-]", own):
+        right = False
+    else:
+        right = passes_luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
+    return (kind, start, end) if right else None
 
 
 # --- the tagger ---------------------------------------------------------------------------------------
@@ -87,14 +106,17 @@ def _plausible(kind: str, text: str) -> bool:
 #: Tags: 0 outside, then the beginning and the inside of each kind.
 TAGS = 1 + 2 * len(KINDS)
 
+#: Closes all gates at padding, so that a text's states do not depend on the padding around it.
+_WIPE = -60.0
+
+
+#: Small numbers for characters: ASCII with letters folded and one digit, 1 for all others. 0 pads windows.
+_CODES = np.array([ord(chr(p).lower()) - 30 if 32 <= p < 127 else 1 for p in range(128)], np.uint8)
+_CODES[48:58] = 18
+
 
 def _codes(text: str) -> np.ndarray:
-    """Small numbers for characters: lower-case ASCII with one digit, and 1 for all others; 0 pads windows."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-    if len(points) != len(text):  # a few letters grow when lower-cased
-        points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
-    codes = np.where((points >= 32) & (points < 127), points - 30, 1)
-    return np.where((points >= 48) & (points < 58), 2 + 16, codes).astype(np.int64)
+    return _CODES[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 127)]
 
 
 def _lstm(x: np.ndarray, w: dict, side: str) -> dict:
@@ -159,7 +181,7 @@ def _crf_slopes(scores: np.ndarray, moves: np.ndarray, gold: np.ndarray) -> tupl
     return tags, moved
 
 
-def train_tagger(rows: Sequence[tuple[str, Sequence[Span]]], size: int = 24, rounds: int = 500, seed: int = 1) -> dict:
+def train_tagger(rows: Sequence[tuple[str, Sequence[Span]]], size: int = 16, rounds: int = 700, seed: int = 1) -> dict:
     """Weights of a tagger learnt from texts with their labelled spans (kind, start, end)."""
     rng = np.random.default_rng(seed)
     texts = np.zeros((WINDOW, len(rows)), np.int64)
@@ -174,6 +196,7 @@ def train_tagger(rows: Sequence[tuple[str, Sequence[Span]]], size: int = 24, rou
     for side in "fb":
         w[f"x{side}"], w[f"h{side}"] = rng.normal(0, 0.3, (98, 4 * size)), rng.normal(0, 0.15, (size, 4 * size))
         w[f"x{side}"][:, :size] += 1  # remember at first
+        w[f"x{side}"][0] = _WIPE
     w = {k: v.astype(np.float32) for k, v in w.items()}
     mean, square = {k: 0 * v for k, v in w.items()}, {k: 0 * v for k, v in w.items()}
     for i in range(1, rounds + 1 if rows else 1):
@@ -190,31 +213,75 @@ def train_tagger(rows: Sequence[tuple[str, Sequence[Span]]], size: int = 24, rou
             square[k] = 0.99 * square[k] + 0.01 * slope**2
             step = (mean[k] / (1 - 0.9**i)) / (np.sqrt(square[k] / (1 - 0.99**i)) + 1e-7)
             w[k] = (w[k] - 0.015 * (1 - i / (rounds + 1)) * step).astype(np.float32)
+        w["xf"][0] = w["xb"][0] = _WIPE
     return w
 
 
-def _decode(x: np.ndarray, w: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The best tags of each window, and how far each tag's score lies above that of "outside"."""
-    scores = _emissions(x, w)[0]
-    best, came = scores[0], np.zeros(scores.shape, np.int64)
-    for t in range(1, len(x)):
-        ways = best[:, :, None] + w["moves"]
+def _tag_scores(x: np.ndarray, w: dict) -> np.ndarray:
+    """The scores of :func:`_emissions`, several times as fast: both directions at once, one ``tanh`` for all gates."""
+    steps, n = x.shape
+    size = len(w["hf"])
+    half = np.repeat(np.array([0.5, 1], np.float32), (3 * size, size))  # 1 / (1 + exp(-g)) = (1 + tanh(g / 2)) / 2
+    into = [np.ascontiguousarray((w[k] * half).T) for k in ("xf", "xb")]
+    onward = np.stack([(w[k] * half).T for k in ("hf", "hb")])
+    out = [np.ascontiguousarray(part.T) for part in np.split(w["out"], 2)]
+    scores = np.zeros((steps, TAGS, n), np.float32) + w["bias"][:, None]
+    h, c, g = (np.zeros((2, rows, n), np.float32) for rows in (size, size, 4 * size))
+    own, x = np.empty_like(g), x.astype(np.intp)
+    for t in range(steps):
+        np.take(into[0], x[t], axis=1, out=own[0], mode="clip")
+        np.take(into[1], x[-1 - t], axis=1, out=own[1], mode="clip")
+        np.matmul(onward, h, out=g)
+        g += own
+        np.tanh(g, out=g)
+        g[:, : 3 * size] += 1
+        g[:, : 3 * size] *= 0.5
+        c *= g[:, :size]
+        c += g[:, size : 2 * size] * g[:, 3 * size :]
+        np.multiply(np.tanh(c), g[:, 2 * size : 3 * size], out=h)
+        scores[t] += out[0] @ h[0]
+        scores[-1 - t] += out[1] @ h[1]
+    return scores.transpose(0, 2, 1)
+
+
+def _best_tags(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The tags of each window with the highest total of scores and moves between them."""
+    best, came = scores[0], np.zeros(scores.shape, np.int8)
+    for t in range(1, len(scores)):
+        ways = best[:, :, None] + moves
         came[t] = ways.argmax(1)
         best = ways.max(1) + scores[t]
-    tags = np.zeros(x.shape, np.int64)
+    tags = np.zeros(scores.shape[:2], np.int64)
     tags[-1] = best.argmax(1)
-    for t in reversed(range(1, len(x))):
-        tags[t - 1] = came[t][np.arange(x.shape[1]), tags[t]]
-    return tags, np.take_along_axis(scores, tags[:, :, None], 2)[:, :, 0] - scores[:, :, 0]
+    for t in reversed(range(1, len(scores))):
+        tags[t - 1] = came[t][np.arange(scores.shape[1]), tags[t]]
+    return tags
+
 
+def _may_hold_spans(leads: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Whether any run of tags could beat "outside" in each window; ``leads`` tells by how much the best tag does so alone.
 
-def _window_starts(text: str) -> list[int]:
-    """Where windows start, so that every mark and what is around it is read."""
-    starts: list[int] = []
-    for mark in _MARK.finditer(text):
-        if not starts or mark.end() + AROUND > starts[-1] + WINDOW:
-            starts.append(max(0, mark.start() - AROUND) if not starts or mark.start() - AROUND > starts[-1] + STRIDE else starts[-1] + STRIDE)
-    return starts
+    The bound takes the best move into, within and out of a run, so that no span is lost.
+    """
+    last = len(leads) - 1
+    enter, stay, leave = (float(m.max() - moves[0, 0]) for m in (moves[0, 1:], moves[1:, 1:], moves[1:, 0]))
+    upto = np.cumsum(leads + stay, axis=0, dtype=np.float64)
+    before = np.concatenate([np.zeros((1, leads.shape[1])), upto[:last] - enter])
+    after = np.concatenate([upto[:last] + leave, upto[last:]])
+    return (after - np.minimum.accumulate(before)).max(0) - stay > -0.001
+
+
+def _decode(x: np.ndarray, w: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The best tags of each window, and how far each tag's score lies above that of "outside"."""
+    scores = _tag_scores(x, w)
+    scores[:, :, 1:] -= 1000 * (x == 0)[:, :, None]  # padding is outside
+    some = np.flatnonzero(_may_hold_spans(scores[:, :, 1:].max(2) - scores[:, :, 0], w["moves"]))
+    tags, gains = np.zeros(x.shape, np.int64), np.zeros(x.shape, np.float32)
+    if len(some):
+        own = scores[:, some]
+        tags[:, some] = _best_tags(own, w["moves"])
+        gains[:, some] = np.take_along_axis(own, tags[:, some, None], 2)[:, :, 0] - own[:, :, 0]
+    return tags, gains
 
 
 def _best_apart(found: dict[Span, float]) -> list[Span]:
@@ -238,42 +305,49 @@ def _best_apart(found: dict[Span, float]) -> list[Span]:
 
 def tagged_spans(texts: Sequence[str], w: dict) -> list[list[Span]]:
     """Spans that the tagger finds in each text, windows reconciled."""
-    windows = [(k, start) for k, text in enumerate(texts) for start in _window_starts(text)]
+    windows = [(k, start) for k, text in enumerate(texts) for start in range(0, max(len(text) - SHARED, min(len(text), 1)), WINDOW - SHARED)]
+    windows.sort(key=lambda at: len(texts[at[0]]) - at[1] if len(texts[at[0]]) - at[1] < WINDOW else WINDOW)
     found: list[dict[Span, float]] = [{} for _ in texts]
     for first in range(0, len(windows), 512):
-        part = windows[first : first + 512]
-        x = np.zeros((WINDOW, len(part)), np.int64)
-        for column, (k, start) in enumerate(part):
-            codes = _codes(texts[k][start : start + WINDOW])
-            x[: len(codes), column] = codes
-        tags, gains = _decode(x, w)
-        for column, (k, start) in enumerate(part):
-            own = tags[:, column]
-            for begin in np.flatnonzero(own % 2 == 1).tolist():
-                end = begin + 1
-                while end < WINDOW and own[end] == own[begin] + 1:
-                    end += 1
-                text = texts[k][start + begin : start + end]
-                kind = KINDS[(own[begin] - 1) // 2]
-                if text == text.strip() and _plausible(kind, text):
-                    span = (kind, start + begin, start + end)
-                    found[k][span] = found[k].get(span, 0) + max(0.01, float(gains[begin:end, column].sum()))
+        part = [(k, start, _codes(texts[k][start : start + WINDOW])) for k, start in windows[first : first + 512]]
+        x = np.zeros((len(part), max(len(codes) for *_, codes in part)), np.uint8)
+        for row, (*_, codes) in zip(x, part):
+            row[: len(codes)] = codes
+        tags, gains = _decode(np.ascontiguousarray(x.T), w)
+        for begin, column in zip(*(at.tolist() for at in np.nonzero(tags % 2 == 1))):
+            own, (k, start, _) = tags[:, column], part[column]
+            end = begin + 1
+            while end < len(own) and own[end] == own[begin] + 1:
+                end += 1
+            span = _plausible(KINDS[(own[begin] - 1) // 2], texts[k], start + begin, start + end)
+            if span:
+                found[k][span] = found[k].get(span, 0) + max(0.01, float(gains[begin:end, column].sum()))
     return [_best_apart(f) for f in found]
 
 
 # --- made-up labelled text ----------------------------------------------------------------------------
 
 
+def sampled_contexts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count: int = 200, chars: int = 2000) -> list[str]:
+    """The first ``chars`` characters of ``count`` documents, chosen by a hash of their ids: the same in any order of rows."""
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.substring(text_col, 1, chars).alias("text"))
+    return [r.text for r in texts.orderBy(F.xxhash64("id"), "id", "text").limit(count).collect()]
+
+
 def made_up_rows(contexts: Sequence[str], count: int = 4000, seed: int = 1) -> list[tuple[str, list[Span]]]:
     """Labelled training rows: made-up personal data, and numbers that are none, between words of ``contexts``."""
     rng = random.Random(seed)
-    words = [w for text in contexts for w in text.split()[:200] if not _MARK.search(w)] or ["the"]
     number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
-    name = lambda: re.sub("[^a-z]", "", rng.choice(words).lower()) or "mail"
+    syllables = [a + b for a in "bcdfghjklmnprstvwz" for b in ("a", "e", "i", "o", "u", "an", "er", "in", "on", "th")]
+    made_up = lambda: "".join(rng.choice(syllables) for _ in range(rng.randrange(1, 5)))
+    words = [w for text in contexts for w in text.split() if not re.search("[0-9@]", w)]
+    words += [made_up() for _ in range(len(words) // 2 + 100)]
+    name = lambda: re.sub("[^a-z]", "", rng.choice(words).lower()) or made_up()
 
     def email():
-        at, dot = rng.choice([("@", "."), ("@", "."), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", "."), (" @ ", ".")])
-        return f"{name()}{rng.choice(['', '.', '_'])}{rng.choice([name(), number(2)])}{at}{name()}{rng.choice(['', number(1)])}{dot}{rng.choice(['com', 'org', 'net', 'de'])}"
+        at, dot = rng.choice([("@", "."), ("@", "."), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", "."), (" @ ", "."), (" at ", " dot "), (" at ", " dot "), (" at ", " dot "), (" (at) ", ".")])
+        more = rng.choice(["", "", name(), f".{name()}", f"_{name()}", number(2)])
+        return f"{name()}{more}{at}{name()}{rng.choice(['', number(1)])}{dot}{rng.choice(['com', 'org', 'net', 'de'])}"
 
     def card():
         digits = number(15)
@@ -282,7 +356,7 @@ def made_up_rows(contexts: Sequence[str], count: int = 4000, seed: int = 1) -> l
 
     def phone():
         a, b, c = number(3), number(3), number(4)
-        return rng.choice([f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"+49 {a} {b}{c}", f"00{a} {b} {c}", f"1-{a}-{b}-{c}"])
+        return rng.choice([f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"+49 {a} {b}{c}", f"00{a} {b} {c}", f"1-{a}-{b}-{c}", f"0{a}/{b} {c}", f"0{a}/{b}{c}", f"0{a} {b}{c}"])
 
     def ip():
         return rng.choice([".", ".", " . ", "[.]"]).join(str(rng.randrange(256)) for _ in range(4))
@@ -290,12 +364,14 @@ def made_up_rows(contexts: Sequence[str], count: int = 4000, seed: int = 1) -> l
     def nothing():
         date = f"{rng.randrange(1900, 2100)}-{rng.randrange(10, 13)}-{rng.randrange(10, 29)}"
         code = "".join(rng.choice("0123456789abcdef") for _ in range(rng.choice([8, 32, 40])))
-        return rng.choice([date, code, number(rng.randrange(1, 8)), f"{number(2)}:{number(2)}", f"${number(2)},{number(3)}.{number(2)}", f"v{number(1)}.{number(2)}.{number(1)}", f"{number(4)}-{number(4)}", f"@{name()}", f"{name()}{number(2)}", ""])
+        book = rng.choice(["978-{}-{}-{}-{}", "978 {} {} {} {}"]).format(number(1), number(rng.randrange(2, 5)), number(rng.randrange(3, 6)), number(1))
+        talk = rng.choice([f"{name()} at {name()}", f"{name()} at {name()}. {name()}", f"at {number(1)}.{number(2)}", f"{name()} dot {name()}"])
+        return rng.choice([date, code, book, talk, number(rng.randrange(1, 8)), f"{number(2)}:{number(2)}", f"${number(2)},{number(3)}.{number(2)}", f"v{number(1)}.{number(2)}.{number(1)}", f"{number(4)}-{number(4)}", f"@{name()}", f"{name()}{number(2)}", ""])
 
     made = {"email": email, "ip": ip, "card": card, "phone": phone, "": nothing}
     rows = []
     for _ in range(count):
-        text, spans = " ".join(rng.choices(words, k=rng.randrange(10)))[-rng.randrange(1, 50) :], []
+        text, spans = " ".join(rng.choices(words, k=rng.randrange(16)))[-rng.randrange(1, 80) :], []
         for _ in range(rng.choice([1, 1, 2])):
             kind = rng.choice([*made, ""])
             text += rng.choice([" ", " ", " ", "\n", ": ", "### ", "("]) if text else ""
@@ -323,9 +399,8 @@ def find_personal_data(docs: DataFrame, weights: dict, id_col: str = "doc_id", t
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list[tuple]] = [[] for _ in range(batch.num_rows)]
-            marked = [(k, t) for k, t in enumerate(batch.column(1).to_pylist()) if t and _MARK.search(t)]
-            tagged = tagged_spans([t for _, t in marked], shared.value)
-            for (k, text), more in zip(marked, tagged):
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for k, (text, more) in enumerate(zip(texts, tagged_spans(texts, shared.value))):
                 spans = pattern_spans(text)
                 taken = sorted((start, end) for _, start, end in spans)
                 reach = np.maximum.accumulate([end for _, end in taken]) if taken else []

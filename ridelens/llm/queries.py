@@ -14,7 +14,7 @@ from ridelens.llm.language_model import score_text
 from ridelens.llm.mixture import mix_sources
 from ridelens.llm.near_duplicates import near_duplicate_groups
 from ridelens.llm.page_text import extract_page_text
-from ridelens.llm.personal_data import KINDS, find_personal_data, made_up_rows, train_tagger
+from ridelens.llm.personal_data import KINDS, find_personal_data, made_up_rows, sampled_contexts, train_tagger
 from ridelens.llm.quality import rate_quality
 from ridelens.llm.tables import written
 from ridelens.llm.token_files import document_positions, write_token_files
@@ -41,12 +41,11 @@ def tokenizer_path() -> str:
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: spans of the fixed patterns counted and digested, and all spans.
 
-    The tagger is trained on made-up data between words of 200 documents.
+    The tagger is trained on made-up data between words of some documents.
     """
     docs = _table(spark, sf_dir, "documents")
-    contexts = docs.where("text is not null").select("text").limit(200).collect()
     spans = F.col("spans")
-    found = find_personal_data(docs, train_tagger(made_up_rows(sorted(r.text for r in contexts))))
+    found = find_personal_data(docs, train_tagger(made_up_rows(sampled_contexts(docs))))
     base = F.filter(spans, lambda s: s.by_pattern)
     joined = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     counts = [F.expr(f"cast(size(filter(spans, s -> s.by_pattern and s.kind = '{k}')) as long)").alias(f"n_{k}") for k in KINDS]
