@@ -31,7 +31,7 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: An address with its signs written in any way, as in "name (at) host dot org".
 _SPELLED = re.compile(
-    r"[^\s()\[\]{}@]+ ?(?:@|[(\[{]? ?\bat\b ?[)\]}]?) ?[\w-]+(?: ?(?:\.|[(\[{]? ?\bdot\b ?[)\]}]?) ?[\w-]+)+$", re.IGNORECASE
+    r"[^\s()\[\]{}@]+ ?(?:@|[(\[{]? ?\bat\b ?[)\]}]?) ?[\w-]+(?:(?:\.| \. | ?[(\[{]? ?\bdot\b ?[)\]}]? ?)[\w-]+)+$", re.IGNORECASE
 )
 
 _WORD_REST = re.compile(r"\w{0,20}")
