@@ -60,12 +60,15 @@ def apply_folded(
     folded: DataFrame,
     broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS,
     keep_deleted: bool = False,
+    only_corrected: bool = False,
 ) -> DataFrame:
     """Clean trips with already folded corrections applied.
 
     Deleted trips are removed, or kept with a ``deleted`` column that says so.
+    With ``only_corrected``, trips without a correction are left out.
     """
-    joined = attach(clean, folded, ["trip_id"], how="left", broadcast_limit_rows=broadcast_limit_rows)
+    how = "inner" if only_corrected else "left"
+    joined = attach(clean, folded, ["trip_id"], how=how, broadcast_limit_rows=broadcast_limit_rows)
     out = [
         F.coalesce(F.col(f"c_{c}"), F.col(c)).alias(c) if c in CORRECTED_FIELDS else F.col(c)
         for c in clean.columns

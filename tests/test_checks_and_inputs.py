@@ -150,3 +150,16 @@ def test_correction_batches_rewrite_only_buckets_of_corrected_trips(spark, small
     got = streams.read_buckets(spark, table).where("not deleted").drop("deleted")
     expected = corrections.apply_ride_corrections(spark, small_dir)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_correction_batches_write_no_trips_without_corrections(spark, small_dir, scratch):
+    from ridelens.plans import quality
+    from ridelens.session import latest_run
+    from ridelens.streaming import rides as streams
+
+    quality.build_clean_trips(spark, small_dir, f"{scratch}/clean")
+    fixes = spark.read.parquet(f"{small_dir}/ride_corrections.parquet")
+    fixes.coalesce(1).write.parquet(f"{scratch}/in")
+    streams.run_corrections(spark, f"{latest_run(spark, f'{scratch}/clean')}/trips", f"{scratch}/in", f"{scratch}/out")
+    written = spark.read.parquet(*streams._bucket_paths(spark, f"{scratch}/out/trips").values())
+    assert 0 < written.count() <= fixes.select("trip_id").distinct().count()
