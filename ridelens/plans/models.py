@@ -17,13 +17,19 @@ from ridelens.sources.tables import read_station_updates, read_stations
 START_FEATURES = ["from_station_id", "trip_start_time", "user_type", "trip_duration_seconds"]
 
 
+def _written(trips: DataFrame, path: str) -> DataFrame:
+    """The trips written once and read back: training passes over them many times, and none should deduplicate again."""
+    trips.write.parquet(path)
+    return trips.sparkSession.read.parquet(path)
+
+
 def train_duration_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Train on trips starting January-September, save the model and its station
     encoding as a new run under ``model_dir``, and return predictions for October-December."""
-    clean = clean_trip_rows(spark, data_dir, START_FEATURES)
+    out = start_run(model_dir, "model")
+    clean = _written(clean_trip_rows(spark, data_dir, START_FEATURES), f"{out}/trips")
     train, test = models.split_by_start_month(clean)
     model, encoding = models.fit_duration_model(train)
-    out = start_run(model_dir, "model")
     model.write().save(f"{out}/model")
     encoding.write.parquet(f"{out}/encoding")
     commit_run(spark, model_dir, out)
@@ -41,9 +47,9 @@ def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_rider_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Train the casual-rider classifier on January-September, save it, score October-December."""
-    train, test = models.split_by_start_month(labelled_trips(spark, data_dir))
-    model = models.fit_rider_model(train)
     out = start_run(model_dir, "model")
+    train, test = models.split_by_start_month(_written(labelled_trips(spark, data_dir), f"{out}/trips"))
+    model = models.fit_rider_model(train)
     model.write().save(f"{out}/model")
     commit_run(spark, model_dir, out)
     return models.score_riders(model, test)

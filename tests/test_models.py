@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ridelens.operators import models
 from ridelens.plans import models as model_jobs
 from ridelens.plans import quality
+from ridelens.session import latest_run
 
 
 def test_duration_model_beats_station_hour_mean(spark, odd_dir, scratch):
@@ -69,3 +70,9 @@ def test_anomaly_scores_one_row_per_clean_trip(spark, small_dir):
         (F.col("trip_duration_seconds") <= 0) & ~F.col("is_anomaly")
     ).count()
     assert flagged_bad == 0
+
+
+def test_rider_training_deduplicates_trips_once(spark, small_dir, scratch):
+    model_jobs.train_rider_model(spark, small_dir, scratch)
+    kept = spark.read.parquet(f"{latest_run(spark, scratch)}/trips")
+    assert kept.count() == model_jobs.labelled_trips(spark, small_dir).count()
