@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.calendar import iso_weekday
-from ridelens.operators.joins import attach
+from ridelens.operators.joins import attach, measured
 
 CASUAL = "Casual Member"
 ANNUAL = "Annual Member"
@@ -66,17 +66,24 @@ def _log_duration() -> Column:
 def fit_duration_model(train: DataFrame, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
     """Gradient-boosted trees on log duration; returns the model and the station encoding it needs.
 
-    Trained on every trip that has a duration. The log target
+    Trained on every trip that has a duration. All features follow from the
+    station, hour, weekday and rider type, so trips alike in these count as one
+    row with their mean log duration and their number as its weight: trees split
+    on squared error, which differs from that over single trips by a constant
+    only, and training no longer grows with the trips. The log target
     makes the prediction a typical (median-like) duration rather than a mean
     dragged up by bikes kept for days, which is what an absolute-error target
     rewards.
     """
     rows = start_features(train).where("trip_duration_seconds is not null")
-    enc = station_duration_encoding(rows)
-    station_enc = rows.groupBy("f_station").agg(
-        F.percentile_approx(_log_duration(), 0.5, 1000).alias("enc_station")
+    enc, _ = measured(station_duration_encoding(rows))
+    station_enc, _ = measured(
+        rows.groupBy("f_station").agg(F.percentile_approx(_log_duration(), 0.5, 1000).alias("enc_station"))
     )
-    data = _encode(rows, enc, station_enc).withColumn("label", _log_duration())
+    alike = rows.groupBy("f_station", "f_hour", "f_weekday", "f_weekend", "f_casual", "f_user_known").agg(
+        F.avg(_log_duration()).alias("label"), F.count("*").cast("double").alias("trips")
+    )
+    data = _encode(alike, enc, station_enc)
     assembler = VectorAssembler(
         inputCols=[
             "f_hour", "f_weekday", "f_weekend", "f_casual", "f_user_known",
@@ -84,7 +91,9 @@ def fit_duration_model(train: DataFrame, seed: int = 7) -> tuple[PipelineModel,
         ],
         outputCol="features",
     )
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, stepSize=0.1, seed=seed)
+    gbt = GBTRegressor(
+        featuresCol="features", labelCol="label", weightCol="trips", maxIter=40, maxDepth=5, stepSize=0.1, seed=seed
+    )
     model = Pipeline(stages=[assembler, gbt]).fit(data)
     return model, enc.join(station_enc, "f_station").select(
         "f_station", "f_hour", "enc_station_hour", "enc_support", "enc_station"

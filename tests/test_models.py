@@ -72,6 +72,15 @@ def test_anomaly_scores_one_row_per_clean_trip(spark, small_dir):
     assert flagged_bad == 0
 
 
+def test_duration_training_takes_trips_alike_as_one_weighted_row(spark, small_dir, scratch, monkeypatch):
+    seen, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: seen.append(rows) or fit(self, rows))
+    model_jobs.train_duration_model(spark, small_dir, scratch)
+    train, _ = models.split_by_start_month(spark.read.parquet(f"{latest_run(spark, scratch)}/trips"))
+    timed = train.where("trip_duration_seconds is not null")
+    assert seen[0].count() < timed.count() == seen[0].agg(F.sum("trips")).first()[0]
+
+
 def test_rider_training_deduplicates_trips_once(spark, small_dir, scratch):
     model_jobs.train_rider_model(spark, small_dir, scratch)
     kept = spark.read.parquet(f"{latest_run(spark, scratch)}/trips")
