@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.text import strip_spaces
 from ridelens.functions.times import parse_time
+from ridelens.operators import cleaning, ingest
 from ridelens.operators.checks import level_totals, reconcile_counts, reconcile_totals, reconcile_values
 from ridelens.operators.cleaning import file_quarter
 from ridelens.operators.models import next_day_forecast
@@ -14,6 +15,7 @@ from ridelens.operators.network import pagerank
 from ridelens.operators.stations import recover_ids
 from ridelens.plans import blocks, yearly
 from ridelens.sources.csv_extracts import csv_scan
+from ridelens.sources.tables import read_table
 
 
 def test_times_need_the_right_number_of_digits(spark):
@@ -163,3 +165,15 @@ def test_correction_batches_write_no_trips_without_corrections(spark, small_dir,
     streams.run_corrections(spark, f"{latest_run(spark, f'{scratch}/clean')}/trips", f"{scratch}/in", f"{scratch}/out")
     written = spark.read.parquet(*streams._bucket_paths(spark, f"{scratch}/out/trips").values())
     assert 0 < written.count() <= fixes.select("trip_id").distinct().count()
+
+
+def test_only_rows_of_repeated_trips_are_deduplicated(spark, odd_dir):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e"), (3, "f")], "trip_id long, v string")
+    once, several = cleaning.split_repeated(rows)
+    assert sorted(r.v for r in once.collect()) == ["a", "f"] and sorted(r.v for r in several.collect()) == ["b", "c", "d", "e"]
+    once, several = cleaning.split_repeated(rows, limit_keys=1)
+    assert (once.count(), several.count()) == (0, 6)
+    raw = read_table(spark, odd_dir, "rides")
+    got, expected = cleaning.clean_delivered_trips(raw), cleaning.clean_trips(ingest.load_ride_extracts(raw))
+    assert got.columns == expected.columns
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
