@@ -13,7 +13,7 @@ from ridelens.operators.cleaning import file_quarter
 from ridelens.operators.models import next_day_forecast
 from ridelens.operators.network import pagerank
 from ridelens.operators.stations import recover_ids
-from ridelens.plans import blocks, yearly
+from ridelens.plans import blocks, estimates, yearly
 from ridelens.sources.csv_extracts import csv_scan
 from ridelens.sources.tables import read_table
 
@@ -177,3 +177,8 @@ def test_only_rows_of_repeated_trips_are_deduplicated(spark, odd_dir):
     got, expected = cleaning.clean_delivered_trips(raw), cleaning.clean_trips(ingest.load_ride_extracts(raw))
     assert got.columns == expected.columns
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_sample_is_drawn_before_its_trips_are_deduplicated(spark, small_dir):
+    plan = estimates.stratified_month_sample(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan and plan.index("xxhash64") > plan.index("Aggregate")
