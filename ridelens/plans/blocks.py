@@ -59,12 +59,13 @@ def filter_expr(spark: SparkSession, data_dir: str, predicate: str = LOOKUP_PRED
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracts of each quarter as tables of their own, stacked by position, repeats kept.
 
-    One pass deals the rows out to the quarters' tables; each of those is read once.
+    Each quarter's rows are written as they are scanned, without sorting them by quarter.
     """
     raw, path = raw_rides(spark, data_dir), work_dir(spark, "union_all")
-    quarter = F.coalesce(file_quarter("source_file"), F.lit(0)).alias("quarter")
-    raw.select("*", quarter).write.partitionBy("quarter").parquet(path)
-    quarters = sorted(r.quarter for r in raw.select(quarter).distinct().collect())
+    quarter = F.coalesce(file_quarter("source_file"), F.lit(0))
+    quarters = sorted(r[0] for r in raw.select(quarter).distinct().collect())
+    for q in quarters:
+        raw.where(quarter == q).write.parquet(f"{path}/quarter={q}")
     parts = [spark.read.schema(raw.schema).parquet(f"{path}/quarter={q}") for q in quarters]
     return ingest_ops.union_all(*parts) if parts else raw
 

@@ -182,3 +182,12 @@ def test_only_rows_of_repeated_trips_are_deduplicated(spark, odd_dir):
 def test_a_sample_is_drawn_before_its_trips_are_deduplicated(spark, small_dir):
     plan = estimates.stratified_month_sample(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64" in plan and plan.index("xxhash64") > plan.index("Aggregate")
+
+
+def test_quarters_are_stacked_without_sorting_the_rows(spark, small_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")  # dealing rows out to folders sorts them first
+    raw = read_table(spark, small_dir, "rides")
+    got = blocks.union_all(spark, small_dir)
+    assert got.exceptAll(raw).count() == 0 and raw.exceptAll(got).count() == 0
