@@ -15,7 +15,7 @@ from ridelens.operators.network import pagerank
 from ridelens.operators.stations import recover_ids
 from ridelens.plans import blocks, estimates, yearly
 from ridelens.sources.csv_extracts import csv_scan
-from ridelens.sources.tables import read_table
+from ridelens.sources.tables import RAW_RIDES_SCHEMA, read_table
 
 
 def test_times_need_the_right_number_of_digits(spark):
@@ -167,27 +167,42 @@ def test_correction_batches_write_no_trips_without_corrections(spark, small_dir,
     assert 0 < written.count() <= fixes.select("trip_id").distinct().count()
 
 
-def test_only_rows_of_repeated_trips_are_deduplicated(spark, odd_dir):
+def _delivered(spark, folder):
+    """A rides table of made-up rows: trips delivered once, again, revised, without an id or without a start."""
+    at = dt.datetime(2018, 4, 13, 6)
+    row = lambda i, seconds, start, quarter, late=0: (
+        i, seconds, 7001, start, "A", start, 7002, "B", None, f"rides_q{quarter}_000.csv", at + dt.timedelta(seconds=late)
+    )
+    rows = [row(i, 60 * i, "1/5/2018 8:07", 1) for i in range(20)]
+    rows += [row(3, 180, "1/5/2018 8:07", 1), row(4, 7, "1/5/2018 8:09", 2, 5), row(5, 8, "n/a", 2, 5), row(30, 9, "", 2)]
+    rows += [row(None, 1, "4/5/2018 8:07", 2), row(None, 2, "4/5/2018 8:07", 2, 9)]
+    rows += [(40, None, None, "7/5/2018 8:07", None, None, None, None, None, "other.csv", at)]
+    spark.createDataFrame(rows, RAW_RIDES_SCHEMA).write.parquet(f"{folder}/rides.parquet")
+    return read_table(spark, folder, "rides")
+
+
+def test_only_rows_of_repeated_trips_are_deduplicated(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e"), (3, "f")], "trip_id long, v string")
     once, several = cleaning.split_repeated(rows)
     assert sorted(r.v for r in once.collect()) == ["a", "f"] and sorted(r.v for r in several.collect()) == ["b", "c", "d", "e"]
     once, several = cleaning.split_repeated(rows, limit_keys=1)
     assert (once.count(), several.count()) == (0, 6)
-    raw = read_table(spark, odd_dir, "rides")
+    raw = _delivered(spark, scratch)
     got, expected = cleaning.clean_delivered_trips(raw), cleaning.clean_trips(ingest.load_ride_extracts(raw))
     assert got.columns == expected.columns
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_a_sample_is_drawn_before_its_trips_are_deduplicated(spark, small_dir):
-    plan = estimates.stratified_month_sample(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+def test_a_sample_is_drawn_before_its_trips_are_deduplicated(spark, scratch):
+    _delivered(spark, scratch)
+    plan = estimates.stratified_month_sample(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64" in plan and plan.index("xxhash64") > plan.index("Aggregate")
 
 
-def test_quarters_are_stacked_without_sorting_the_rows(spark, small_dir, monkeypatch):
+def test_quarters_are_stacked_without_sorting_the_rows(spark, scratch, monkeypatch):
     from pyspark.sql import DataFrameWriter
 
     monkeypatch.delattr(DataFrameWriter, "partitionBy")  # dealing rows out to folders sorts them first
-    raw = read_table(spark, small_dir, "rides")
-    got = blocks.union_all(spark, small_dir)
+    raw = _delivered(spark, scratch)
+    got = blocks.union_all(spark, scratch)
     assert got.exceptAll(raw).count() == 0 and raw.exceptAll(got).count() == 0
