@@ -33,25 +33,42 @@ CHUNKS = "part int, chunk int, n_ids long, doc_ids array<long>, lengths array<lo
 DOCUMENTS = "part int, chunk int, before long, doc_id long, ids binary"
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    return Tokenizer.from_file(tokenizer_path), {}
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str) -> tuple[Tokenizer, int, dict[bytes, bytes], dict[bytes, bytes]]:
+    """A tokenizer that gives line breaks an id of their own, that id, and the words known lately and before."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.add_special_tokens(["\n"])
+    return tokenizer, tokenizer.token_to_id("\n"), {}, {}
+
+
+def _encode_words(words: list[bytes], tokenizer: Tokenizer, line_break: int) -> Iterator[bytes]:
+    """The ids of each word. One text with a word per line takes less time than many texts."""
+    for start in range(0, len(words), 5000):
+        lines = b"\n".join([*words[start : start + 5000], b""]).decode()
+        ids = np.array(tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, "<u4")
+        ends, data = np.flatnonzero(ids == line_break), ids.tobytes()
+        for begin, end in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist()):
+            yield data[4 * begin : 4 * end]
 
 
 def encode_texts(texts: list[str | None], tokenizer_path: str) -> Iterator[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers.
 
     For tokenizers that drop white space and never join what it separates: each
-    different word is encoded once. Null counts as empty.
+    different word is encoded once, and remembered while it keeps occurring.
+    Null counts as empty.
     """
-    tokenizer, known = _encoder(tokenizer_path)
+    tokenizer, line_break, known, older = _encoder(tokenizer_path)
     for start in range(0, len(texts), 500):
         words = [(t or "").encode("utf-8", "replace").split() for t in texts[start : start + 500]]
-        if len(known) > REMEMBERED:
+        if len(known) > REMEMBERED // 2:
+            older.clear()
+            older.update(known)
             known.clear()
-        new = list({w for text in words for w in text if w not in known})
-        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        unseen = {w for text in words for w in text if w not in known}
+        known.update((w, older[w]) for w in unseen if w in older)
+        new = [w for w in unseen if w not in known]
+        known.update(zip(new, _encode_words(new, tokenizer, line_break), strict=True))
         for text in words:
             yield b"".join(map(known.__getitem__, text))
 

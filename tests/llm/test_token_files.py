@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ridelens.llm import token_files
 from ridelens.llm.token_files import document_positions, from_planes, read_token_files, to_planes, write_token_files
 
 END = 2
@@ -42,6 +43,18 @@ def test_files_hold_what_the_tokenizer_gives(spark, scratch, tokenizer_path, chu
     assert by_id[502] == zlib.crc32(encode(rows[-1][1])) and by_id[501] == zlib.crc32(encode(""))
 
 
+def test_words_that_keep_occurring_are_encoded_once(monkeypatch, tokenizer_path):
+    encoded, encode = [], token_files._encode_words
+    monkeypatch.setattr(token_files, "REMEMBERED", 1000)
+    monkeypatch.setattr(token_files, "_encode_words", lambda words, *more: (encoded.extend(words), encode(words, *more))[1])
+    token_files._encoder.cache_clear()
+    texts = [f"common n{i}" for i in range(5000)]
+    got = list(token_files.encode_texts(texts, tokenizer_path))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    assert got == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoded.count(b"common") == 1
+
+
 def test_planes_are_reversible():
     for ids in (np.zeros(0, "<u4"), np.arange(200_001, dtype="<u4") * 21_001, np.array([2**32 - 1], "<u4")):
         assert (from_planes(to_planes(ids)) == ids).all()
