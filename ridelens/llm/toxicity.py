@@ -56,7 +56,7 @@ def _settings() -> zstandard.ZstdCompressionParameters:
     )
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)  # a task uses one model, and what earlier ones knew takes memory
 def _compressors(toxic: bytes, ordinary: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor, int, dict]:
     """Both compressors, what the tail alone gains, and the gains known so far."""
     made = []

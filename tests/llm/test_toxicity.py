@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from ridelens.llm import toxicity
 from ridelens.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 
 #: Made-up words that stand for insults.
@@ -39,6 +40,13 @@ def test_odd_rows(spark):
     assert score_toxicity(docs.limit(0), train_toxicity([], [])).count() == 0
 
 
+def test_only_the_gains_of_the_last_model_are_kept():
+    for seed in range(3):
+        rows = _made_up_texts(30, seed)
+        train_toxicity([t for _, t, _ in rows], [y for *_, y in rows])
+    assert toxicity._compressors.cache_info().currsize == 1
+
+
 def test_labelled_sample(spark):
     docs = spark.createDataFrame([(i, str(i)) for i in range(50)] + [(3, "3"), (None, "n")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(3, 1), (None, 1), (4, None)], "doc_id long, toxic int")
