@@ -40,6 +40,9 @@ SHORT = 72
 #: Texts in which phrases are counted to tell rare from common ones, and common phrases kept. Only speed depends on these.
 COUNTED_TEXTS, COMMON_PHRASES = 20_000, 500_000
 
+#: Keys that every task may hold in full.
+BROADCAST_KEYS = 50_000
+
 _SCATTER = np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -218,11 +221,29 @@ def _pairs_across_groups(phrases: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
 
 
+def _held_by(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is among those of ``wanted``, picked where they lie, so that a later join shuffles no more.
+
+    Up to ``BROADCAST_KEYS`` keys are sent to all tasks; of more, a filter that lets a few other rows pass.
+    """
+    n = wanted.count()
+    if n <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    shared = rows.sparkSession.sparkContext.broadcast(build_bloom(wanted, F.xxhash64(key), n))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = shared.value.may_hold(batch.column(batch.num_columns - 1).to_numpy())
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(held))
+
+    return by_small_batches(rows.select("*", F.xxhash64(key))).mapInArrow(pick, rows.schema)
+
+
 def _shared(texts: DataFrame) -> DataFrame:
     """One row per text and sketch that it shares with other texts, and with how many."""
     picked = written(texts.withColumn("sketch", F.explode("sketches")).drop("sketches"), "picked")
     sets = written(picked.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1"), "sets")
-    return written(picked.join(sets, "sketch"), "shared")
+    return written(_held_by(picked, "sketch", sets).join(sets, "sketch"), "shared")
 
 
 def _with_sets(members: DataFrame) -> DataFrame:
@@ -262,12 +283,13 @@ def _verified(pairs: DataFrame, phrases: DataFrame) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
     pairs = written(pairs, "pairs")
-    # Many texts are compared with few centres: only the phrases of those are shuffled on their side.
-    centres = phrases.select(F.col("copy_key").alias("b"), F.col("phrases").alias("phrases_b"))
-    centres = centres.join(pairs.select("b").distinct(), "b", "left_semi")
+    # Only the phrases of texts in pairs are shuffled, and many texts are compared with few centres.
+    first, second = (
+        _held_by(phrases.select(F.col("copy_key").alias(k), F.col("phrases").alias(f"phrases_{k}")), k, pairs) for k in "ab"
+    )
     verified = (
-        pairs.join(phrases.select(F.col("copy_key").alias("a"), F.col("phrases").alias("phrases_a")), "a")
-        .join(centres, "b")
+        pairs.join(first, "a")
+        .join(second, "b")
         .select("a", "b", "phrases_a", "phrases_b")
         .mapInArrow(align, "a binary, b binary")
     )
@@ -366,7 +388,7 @@ def near_duplicate_groups(
     first_set = F.array_min(F.array_intersect("sets", "sets_b")) == near.sketch
     compared(_with_sets(near), _with_sets(few), first_set)
     close = members.join(crowded, "sketch", "left_semi").select(F.col("a").alias("copy_key")).union(short.select("copy_key"))
-    close = written(phrases.join(close.distinct(), "copy_key", "left_semi"), "close")
+    close = written(_held_by(phrases, "copy_key", written(close.distinct(), "wanted")), "close")
     linked(_verified(_pairs_across_groups(close, groups), close))
     ids = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     ids = ids.join(groups.withColumnRenamed("key", "copy_key"), "copy_key", "left")

@@ -1,5 +1,6 @@
 import random
 
+from ridelens.llm import near_duplicates
 from ridelens.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 
 
@@ -107,3 +108,14 @@ def test_odd_rows(spark):
     assert kept == [("1", "a b c"), ("1", "other text"), ("None", "q r")]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
     assert keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_rows_of_wanted_keys_are_picked_without_a_shuffle(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("id as key", "id % 7 as value")
+    wanted = spark.createDataFrame([(k,) for k in [*range(0, 3000, 3), 0, 3]], "key long")
+    for keys, most in ((50_000, 1000), (10, 1400)):
+        monkeypatch.setattr(near_duplicates, "BROADCAST_KEYS", keys)
+        held = near_duplicates._held_by(rows, "key", wanted)
+        assert "hashpartitioning" not in held._jdf.queryExecution().executedPlan().toString()
+        found = {r.key for r in held.collect()}
+        assert found >= set(range(0, 3000, 3)) and len(found) <= most
